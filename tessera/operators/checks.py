@@ -164,6 +164,10 @@ def history_aggregates(days: int = 3) -> list[Column]:
     ]
 
 
+def history_aggregates_no_days() -> list[Column]:
+    return history_aggregates()[:4]
+
+
 def history_counts(versions: DataFrame, keys: list[str], at: _dt.datetime, days: int = 3) -> list[DataFrame]:
     """Single-row frames ``(check_name, actual)`` for the history rules."""
     counts = version_flags(versions, keys, at, days).agg(*history_aggregates(days))

@@ -68,6 +68,7 @@ class HistorySpec:
     initial_backdate: bool = True
     day_grain: bool = False
     sk_from_source: bool = False
+    always_full: bool = False
     string_unknown: str = "UNKNOWN"
     unknown_overrides: dict = field(default_factory=dict)
 
@@ -332,7 +333,7 @@ def load_versions(versions: DataFrame, batch: DataFrame, spec: HistorySpec, ctx:
     else:
         unknown = rewound.limit(0)
         rest = rewound
-    tagged = tag_changes(rest, batch, spec, ctx.full_like, buckets)
+    tagged = tag_changes(rest, batch, spec, ctx.full_like or spec.always_full, buckets)
     return apply_changes(tagged, unknown, spec, ctx, sk_after, buckets)
 
 

@@ -190,6 +190,15 @@ def load_runs(wh: Warehouse, target: HistoryTarget, runs: Iterable[LoadRun], unt
         apply_run(wh, target, run, stop_before_commit=(run.run_id == stop_before))
 
 
+def ensure_loaded(spark, source_dir: str, target: HistoryTarget, object_name: str, **kw) -> Warehouse:
+    """Apply every scheduled run of ``object_name`` not yet in the audit."""
+    from tessera.sources.extracts import schedule
+
+    wh = Warehouse.for_source(spark, source_dir)
+    load_runs(wh, target, schedule(spark, source_dir, object_name), **kw)
+    return wh
+
+
 def published(wh: Warehouse, target: HistoryTarget, before_run: int | None = None) -> DataFrame:
     df = wh.read(target.name, before_run=before_run)
     return df.drop("dw_table") if "dw_table" in df.columns else df
