@@ -24,40 +24,54 @@ from pyspark.sql import types as T
 SEPARATOR = "~"
 
 
-def canonical_text(df: DataFrame, name: str) -> Column:
+def q(name: str) -> str:
+    """Quote a column name for a SQL expression."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def canonical_sql(df: DataFrame, name: str) -> str:
     dtype = df.schema[name].dataType
-    c = F.col(name)
+    c = q(name)
     if isinstance(dtype, T.BooleanType):
-        return c.cast("int").cast("string")
+        return f"CAST(CAST({c} AS INT) AS STRING)"
     if isinstance(dtype, T.DateType):
-        return F.date_format(c, "yyyy-MM-dd")
+        return f"date_format({c}, 'yyyy-MM-dd')"
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss.SSS")
+        return f"date_format({c}, 'yyyy-MM-dd HH:mm:ss.SSS')"
     if isinstance(dtype, T.BinaryType):
-        return F.hex(c)
-    return c.cast("string")
+        return f"hex({c})"
+    return f"CAST({c} AS STRING)"
+
+
+def canonical_text(df: DataFrame, name: str) -> Column:
+    return F.expr(canonical_sql(df, name))
+
+
+def _hex40_sql(binary: str) -> str:
+    return f"upper(substring(sha2({binary}, 256), 1, 40))"
 
 
-def _hex40(binary: Column) -> Column:
-    return F.upper(F.substring(F.sha2(binary, 256), 1, 40))
+def _lit(text: str) -> str:
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def compat_row_hash(df: DataFrame, columns: Sequence[str], sep: str = SEPARATOR, trailing: bool = True) -> Column:
-    parts = [canonical_text(df, c) for c in columns]
+    parts = [canonical_sql(df, c) for c in columns]
     if trailing:
-        parts.append(F.lit(""))
-    text = F.concat_ws(sep, *parts)
-    return _hex40(F.encode(text, "UTF-16LE"))
+        parts.append("''")
+    text = f"concat_ws({_lit(sep)}, {', '.join(parts)})"
+    return F.expr(_hex40_sql(f"encode({text}, 'UTF-16LE')"))
 
 
 def row_hash(df: DataFrame, columns: Sequence[str], sep: str = SEPARATOR) -> Column:
     parts = []
     for c in columns:
-        text = canonical_text(df, c)
-        parts.append(F.when(text.isNull(), F.lit("N")).otherwise(F.concat(F.length(text).cast("string"), F.lit(":"), text)))
-    return _hex40(F.encode(F.concat_ws(sep, *parts), "UTF-8"))
+        t = canonical_sql(df, c)
+        parts.append(f"CASE WHEN {t} IS NULL THEN 'N' ELSE concat(CAST(length({t}) AS STRING), ':', {t}) END")
+    text = f"concat_ws({_lit(sep)}, {', '.join(parts)})"
+    return F.expr(_hex40_sql(f"encode({text}, 'UTF-8')"))
 
 
 def bk_hash(system_code: Column, business_key: Column, sep: str = SEPARATOR) -> Column:
     """Hash of a (system, business key) pair, as used to look up master keys."""
-    return _hex40(F.encode(F.concat(system_code, F.lit(sep), business_key), "UTF-16LE"))
+    return F.upper(F.substring(F.sha2(F.encode(F.concat(system_code, F.lit(sep), business_key), "UTF-16LE"), 256), 1, 40))

@@ -119,35 +119,32 @@ def version_flags(versions: DataFrame, keys: list[str], at: _dt.datetime, days:
     overlapping one calendar day of the ``days`` days up to ``at``) and
     ``first_of_key`` (one row per key), so keys can be counted in the same pass.
     """
-    h = ts_lit(at)
-    w = Window.partitionBy(*keys)
-    wv = Window.partitionBy(*keys, "dw_version")
-    before = Window.partitionBy(*keys).orderBy("_start_s").rangeBetween(Window.unboundedPreceding, -1)
-    covers = (F.col("dw_start_date") <= h) & (F.col("dw_end_date") >= h)
-    cols = {
-        "multiple_current": F.sum(F.col("dw_is_current").cast("int")).over(w) > 1,
-        "duplicate_version": F.count(F.lit(1)).over(wv) > 1,
-        "deleted_key": (F.max(F.col("dw_is_current").cast("int")).over(w) == 0) & (F.max(covers.cast("int")).over(w) == 0),
-        "overlap": F.coalesce(F.max("_end_s").over(before) > F.col("_start_s") - 1, F.lit(False)),
-    }
+    from tessera.functions.columns import ts_text
+    from tessera.functions.hashing import q
+
+    h = f"TIMESTAMP_NTZ '{ts_text(at)}'"
+    part = ", ".join(q(k) for k in keys)
+    over = f"OVER (PARTITION BY {part})"
+    epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
+    start_s = f"timestampdiff(SECOND, {epoch}, dw_start_date)"
+    end_s = f"timestampdiff(SECOND, {epoch}, dw_end_date)"
+    exprs = [
+        "*",
+        f"sum(CAST(dw_is_current AS INT)) {over} > 1 AS multiple_current",
+        f"count(1) OVER (PARTITION BY {part}, dw_version) > 1 AS duplicate_version",
+        f"(max(CAST(dw_is_current AS INT)) {over} = 0) AND (max(CASE WHEN dw_start_date <= {h} AND dw_end_date >= {h} THEN 1 ELSE 0 END) {over} = 0) AS deleted_key",
+        f"coalesce(max({end_s}) OVER (PARTITION BY {part} ORDER BY {start_s} RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) > {start_s} - 1, false) AS overlap",
+    ]
     if days is not None:
-        day0 = F.to_timestamp_ntz(date_lit(at))
+        day0 = f"CAST(to_date({h}) AS TIMESTAMP_NTZ)"
         hits = []
         for i in range(days + 1):
-            lo = day0 - F.expr(f"INTERVAL {i} DAYS")
-            hi = lo + F.expr("INTERVAL 86399 SECONDS")
-            overlaps = ((F.col("dw_start_date") <= hi) & (F.col("dw_end_date") >= lo)).cast("int")
-            hits.append(F.sum(overlaps).over(w) >= 2)
-        card = hits[0]
-        for x in hits[1:]:
-            card = card | x
-        cols["cardinality_key"] = card
-        cols["first_of_key"] = F.row_number().over(Window.partitionBy(*keys).orderBy("_start_s", "dw_version")) == 1
-    return (
-        versions.withColumns({"_start_s": seconds_since_epoch(F.col("dw_start_date")), "_end_s": seconds_since_epoch(F.col("dw_end_date"))})
-        .withColumns(cols)
-        .drop("_start_s", "_end_s")
-    )
+            lo = f"({day0} - INTERVAL {i} DAYS)"
+            hi = f"({lo} + INTERVAL 86399 SECONDS)"
+            hits.append(f"sum(CASE WHEN dw_start_date <= {hi} AND dw_end_date >= {lo} THEN 1 ELSE 0 END) {over} >= 2")
+        exprs.append("(" + " OR ".join(hits) + ") AS cardinality_key")
+        exprs.append(f"row_number() OVER (PARTITION BY {part} ORDER BY dw_start_date, dw_version) = 1 AS first_of_key")
+    return versions.selectExpr(*exprs)
 
 
 HISTORY_RULES = ("current_flag", "start_date", "version", "deleted_rows", "cardinality")

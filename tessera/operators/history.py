@@ -28,8 +28,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.columns import END_OF_TIME, INITIAL_DATE, minus_one_second, ts_lit
-from tessera.functions.hashing import row_hash
+from tessera.functions.columns import END_OF_TIME, INITIAL_DATE, minus_one_second, ts_lit, ts_text
+from tessera.functions.hashing import q, row_hash
 
 CONTROL_COLUMNS = (
     "dw_hash",
@@ -197,7 +197,10 @@ def fingerprint(df: DataFrame, spec: HistorySpec) -> DataFrame:
 
 
 def key_bucket(keys: list[str], buckets: int) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
+    return F.expr(f"pmod(xxhash64({', '.join(q(k) for k in keys)}), {int(buckets)})")
+
+
+END_SQL = f"TIMESTAMP_NTZ '{END_OF_TIME}'"
 
 
 def tag_changes(versions: DataFrame, batch: DataFrame, spec: HistorySpec, full_like: bool, buckets: int = 200) -> DataFrame:
@@ -214,42 +217,36 @@ def tag_changes(versions: DataFrame, batch: DataFrame, spec: HistorySpec, full_l
     s = versions.withColumn("_src", F.lit(0))
     b = batch.withColumn("_src", F.lit(1))
     u = s.unionByName(b, allowMissingColumns=True).withColumn("_bucket", key_bucket(keys, buckets)).repartition("_bucket")
-    w = Window.partitionBy("_bucket", *keys)
-    is_state = F.col("_src") == 0
-    is_open = is_state & (F.col("dw_end_date") == E())
-    if spec.compare == "value":
-        fp = F.struct(*[F.col(c) for c in spec.compared_columns])
-    else:
-        fp = F.col("dw_hash")
-    u = u.select(
+    over = f"OVER (PARTITION BY _bucket, {', '.join(q(k) for k in keys)})"
+    is_open = f"(_src = 0 AND dw_end_date = {END_SQL})"
+    fp = f"struct({', '.join(q(c) for c in spec.compared_columns)})" if spec.compare == "value" else "dw_hash"
+    u = u.selectExpr(
         "*",
-        F.max(F.when(is_open, 1).otherwise(0)).over(w).alias("_has_open"),
-        F.max(F.when(~is_state, 1).otherwise(0)).over(w).alias("_in_batch"),
-        F.max(F.when(is_open, fp)).over(w).alias("_open_fp"),
-        F.max(F.when(~is_state, fp)).over(w).alias("_batch_fp"),
-        F.max(F.when(is_state, F.col("dw_version"))).over(w).alias("_last_version"),
-        F.max(F.when(is_state & ~is_open, F.col("dw_version"))).over(w).alias("_last_closed_before"),
-        F.max(F.when(is_open, F.col("dw_version"))).over(w).alias("_open_version"),
+        f"max(CASE WHEN {is_open} THEN 1 ELSE 0 END) {over} AS _has_open",
+        f"max(CASE WHEN _src = 1 THEN 1 ELSE 0 END) {over} AS _in_batch",
+        f"max(CASE WHEN {is_open} THEN {fp} END) {over} AS _open_fp",
+        f"max(CASE WHEN _src = 1 THEN {fp} END) {over} AS _batch_fp",
+        f"max(CASE WHEN _src = 0 THEN dw_version END) {over} AS _last_version",
+        f"max(CASE WHEN _src = 0 AND NOT {is_open} THEN dw_version END) {over} AS _last_closed_before",
+        f"max(CASE WHEN {is_open} THEN dw_version END) {over} AS _open_version",
     )
-    has_open = F.col("_has_open") == 1
-    in_batch = F.col("_in_batch") == 1
-    same = F.col("_open_fp").eqNullSafe(F.col("_batch_fp"))
-    change = (
-        F.when(is_state & ~is_open, "Carry")
-        .when(is_state & in_batch & ~same, "Closed")
-        .when(is_state & in_batch, "Skip")
-        .when(is_state & F.lit(full_like), "Delete")
-        .when(is_state, "Carry")
-        .when(~has_open, "New")
-        .when(~same, "Update")
-        .otherwise("Same")
-    )
-    closes_open = has_open & ((in_batch & ~same) | (~in_batch & F.lit(full_like)))
+    full = "true" if full_like else "false"
+    same = "(_open_fp <=> _batch_fp)"
+    change = f"""CASE
+        WHEN _src = 0 AND NOT {is_open} THEN 'Carry'
+        WHEN _src = 0 AND _in_batch = 1 AND NOT {same} THEN 'Closed'
+        WHEN _src = 0 AND _in_batch = 1 THEN 'Skip'
+        WHEN _src = 0 AND {full} THEN 'Delete'
+        WHEN _src = 0 THEN 'Carry'
+        WHEN _has_open = 0 THEN 'New'
+        WHEN NOT {same} THEN 'Update'
+        ELSE 'Same' END"""
+    closes = f"(_has_open = 1 AND ((_in_batch = 1 AND NOT {same}) OR (_in_batch = 0 AND {full})))"
     return u.withColumns(
         {
-            "dw_change": change,
-            "_next_version": F.when(~is_state, F.coalesce(F.col("_last_version"), F.lit(0)) + 1).cast("int"),
-            "_last_closed": F.when(closes_open, F.col("_open_version")).otherwise(F.col("_last_closed_before")),
+            "dw_change": F.expr(change),
+            "_next_version": F.expr("CAST(CASE WHEN _src = 1 THEN coalesce(_last_version, 0) + 1 END AS INT)"),
+            "_last_closed": F.expr(f"CASE WHEN {closes} THEN _open_version ELSE _last_closed_before END"),
         }
     )
 
@@ -282,43 +279,49 @@ def assign_surrogate_keys(df: DataFrame, sk: str, order: list[str], after: int,
     return out if had else out.drop("_bucket")
 
 
+def numbered_key(sk_expr: str, fresh: str, order: list[str], after: int, buckets: int) -> str:
+    """SQL for a surrogate key: rows where ``fresh`` holds get a new key (see
+    ``assign_surrogate_keys``), others keep ``sk_expr``. It numbers within the
+    ``_bucket`` partitioning the rows already have, so it adds no shuffle."""
+    rn = f"row_number() OVER (PARTITION BY _bucket, ({fresh}) ORDER BY {', '.join(q(k) for k in order)})"
+    return f"CASE WHEN {fresh} THEN {int(after)} + ({rn} - 1) * {int(buckets)} + _bucket + 1 ELSE {sk_expr} END"
+
+
 def apply_changes(tagged: DataFrame, unknown: DataFrame, spec: HistorySpec, ctx: RunContext, sk_after: int, buckets: int) -> DataFrame:
-    h = ts_lit(ctx.effective)
-    hm1 = minus_one_second(h)
-    ch = F.col("dw_change")
+    """Every tagged row becomes one output row in a single projection: state
+    rows are closed, deleted or kept; New and Update batch rows become open
+    versions with new surrogate keys; ``Same`` batch rows are dropped."""
+    h = f"TIMESTAMP_NTZ '{ts_text(ctx.effective)}'"
+    hm1 = f"({h} - INTERVAL 1 SECOND)"
     columns = version_schema(spec, tagged.select(*spec.data_columns).schema).fieldNames()
-    closing = ch.isin("Closed", "Delete")
-    last_version = F.col("dw_version") == F.col("_last_closed")
-    state = tagged.filter(F.col("_src") == 0).withColumns(
-        {
-            "dw_end_date": F.when(closing, hm1).otherwise(F.col("dw_end_date")),
-            "dw_is_current": F.when(closing, F.lit(False)).otherwise(F.col("dw_is_current")),
-            "dw_is_deleted": F.when(ch == "Delete", F.lit(True)).otherwise(F.col("dw_is_deleted")),
-            "dw_change": F.when(ch == "Skip", ch).when(closing, ch).otherwise(F.lit("Carry")),
-            "dw_in_batch": F.col("_in_batch") == 1,
-        }
-    )
-    state = state.withColumn(
-        "dw_is_last_version", F.when(F.col("dw_end_date") == E(), F.lit(None).cast("boolean")).otherwise(last_version)
-    )
-    start = F.when(F.lit(ctx.mode == "Initial" and spec.initial_backdate) & (F.col("_next_version") == 1), ts_lit(INITIAL_DATE))
-    fresh = tagged.filter((F.col("_src") == 1) & ch.isin("New", "Update")).withColumns(
-        {
-            "dw_version": F.col("_next_version"),
-            "dw_start_date": start.otherwise(h),
-            "dw_end_date": E(),
-            "dw_is_current": F.lit(True),
-            "dw_is_deleted": F.lit(False),
-            "dw_is_last_version": F.lit(None).cast("boolean"),
-            "dw_session_no": F.lit(ctx.session_no),
-            "dw_package_name": F.lit(ctx.package_name),
-            "dw_update_date": ts_lit(ctx.loaded_at),
-            "dw_in_batch": F.lit(True),
-        }
-    )
+    closing = "dw_change IN ('Closed', 'Delete')"
+    fresh = "_src = 1"
+    backdate = "true" if (ctx.mode == "Initial" and spec.initial_backdate) else "false"
+    end = f"CASE WHEN {fresh} THEN {END_SQL} WHEN {closing} THEN {hm1} ELSE dw_end_date END"
+    exprs = {
+        "dw_version": f"CASE WHEN {fresh} THEN _next_version ELSE dw_version END",
+        "dw_start_date": f"CASE WHEN {fresh} AND {backdate} AND _next_version = 1 THEN TIMESTAMP_NTZ '{INITIAL_DATE}' WHEN {fresh} THEN {h} ELSE dw_start_date END",
+        "dw_end_date": end,
+        "dw_is_current": f"CASE WHEN {fresh} THEN true WHEN {closing} THEN false ELSE dw_is_current END",
+        "dw_is_deleted": f"CASE WHEN {fresh} THEN false WHEN dw_change = 'Delete' THEN true ELSE dw_is_deleted END",
+        "dw_is_last_version": f"CASE WHEN ({end}) = {END_SQL} THEN CAST(NULL AS BOOLEAN) ELSE dw_version = _last_closed END",
+        "dw_session_no": f"CASE WHEN {fresh} THEN {_sql_text(ctx.session_no)} ELSE dw_session_no END",
+        "dw_package_name": f"CASE WHEN {fresh} THEN {_sql_text(ctx.package_name)} ELSE dw_package_name END",
+        "dw_update_date": f"CASE WHEN {fresh} THEN TIMESTAMP_NTZ '{ts_text(ctx.loaded_at)}' ELSE dw_update_date END",
+        "dw_change": f"CASE WHEN {fresh} OR dw_change = 'Skip' OR {closing} THEN dw_change ELSE 'Carry' END",
+        "dw_in_batch": "_in_batch = 1",
+    }
     if not spec.sk_from_source:
-        fresh = assign_surrogate_keys(fresh.drop(spec.sk), spec.sk, list(spec.match_keys), sk_after, buckets)
-    return unknown.select(*columns).unionByName(state.select(*columns)).unionByName(fresh.select(*columns))
+        exprs[spec.sk] = numbered_key(q(spec.sk), fresh, list(spec.match_keys), sk_after, buckets)
+    rows = tagged.filter("NOT (_src = 1 AND dw_change = 'Same')")
+    out = rows.selectExpr(*[f"{exprs[c]} AS {q(c)}" if c in exprs else q(c) for c in columns])
+    return unknown.select(*columns).unionByName(out)
+
+
+def _sql_text(value) -> str:
+    if value is None:
+        return "CAST(NULL AS STRING)"
+    return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
 def load_versions(versions: DataFrame, batch: DataFrame, spec: HistorySpec, ctx: RunContext, sk_after: int, buckets: int) -> DataFrame:

@@ -17,6 +17,7 @@ from __future__ import annotations
 import datetime as _dt
 import hashlib
 import json
+import threading
 import os
 import tempfile
 import uuid
@@ -109,6 +110,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._audit: list[Row] | None = None
         self._seq = 0
+        self._lock = threading.Lock()
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
@@ -151,10 +153,12 @@ class Warehouse:
 
     def audit_rows(self, target: str | None = None) -> list[Row]:
         """Audit rows in commit order; one per applied run, so schedule-sized."""
-        if self._audit is None:
-            rows = self.audit().collect()
-            self._audit = sorted(rows, key=lambda r: (r.logged_at, r.seq or 0))
-        return [r for r in self._audit if target is None or r.target == target]
+        with self._lock:
+            if self._audit is None:
+                rows = self.audit().collect()
+                self._audit = sorted(rows, key=lambda r: (r.seq or 0, r.logged_at))
+            rows = list(self._audit)
+        return [r for r in rows if target is None or r.target == target]
 
     def audit(self) -> DataFrame:
         path = f"{self.root}/_audit"
@@ -168,9 +172,11 @@ class Warehouse:
         The row is written under a hidden name and renamed into place, so a
         reader never sees half of it.
         """
-        self._seq += 1
+        with self._lock:
+            self._seq += 1
+            seq = self._seq
         values.setdefault("logged_at", _dt.datetime.now().replace(microsecond=0))
-        values.setdefault("seq", self._seq + int(_dt.datetime.now().timestamp() * 1000) * 1000)
+        values.setdefault("seq", int(_dt.datetime.now().timestamp() * 1000) * 1000 + seq % 1000)
         record = {f.name: values.get(f.name) for f in AUDIT_SCHEMA.fields}
         record["checks"] = [dict(c) for c in (record["checks"] or [])] or None
         text = json.dumps(record, default=_json_default, ensure_ascii=False) + "\n"
@@ -183,8 +189,9 @@ class Warehouse:
         if not fs.rename(tmp, final):
             raise OSError(f"could not commit audit row {name}")
         row = Row(**{k: record[k] if k != "checks" else [Row(**c) for c in (record["checks"] or [])] for k in record})
-        if self._audit is not None:
-            self._audit.append(row)
+        with self._lock:
+            if self._audit is not None:
+                self._audit.append(row)
         return row
 
     def last_commit(self, target: str, before_run: int | None = None, succeeded: bool = True) -> Row | None:
