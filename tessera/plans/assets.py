@@ -425,3 +425,26 @@ def asset_history_resume(spark: SparkSession, source_dir: str) -> DataFrame:
             pass
     load_runs(wh, target, runs)
     return published(wh, target).select(*MASTER_COLUMNS)
+
+
+def external_key_spec(target: str = "asset_dimension_external_key") -> HistorySpec:
+    """A mart dimension whose source supplies ``asset_key`` and its own Unknown
+    row; the key is compared like any other column."""
+    return HistorySpec(target, "asset_key", KEYS, ATTRIBUTES, unknown=False, sk_from_source=True)
+
+
+def load_external_key_dimension(spark: SparkSession, source_dir: str, source: DataFrame) -> DataFrame:
+    """Load asset runs from ``source`` (extract rows plus ``asset_key``).
+
+    No key is generated and no Unknown row is added: both come from the
+    source. The load schedule comes from ``source_dir``.
+    """
+    spec = external_key_spec()
+
+    def stage(run):
+        return read_extract_run(source, run.run_id).select("asset_key", *KEYS, *ATTRIBUTES)
+
+    target = HistoryTarget(spec, stage, history_severity=HISTORY_SEVERITY)
+    wh = Warehouse.for_source(spark, source_dir)
+    load_runs(wh, target, schedule(spark, source_dir, "Asset"))
+    return published(wh, target).select("asset_key", *KEYS, *ATTRIBUTES, *VALIDITY)

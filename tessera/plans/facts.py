@@ -68,21 +68,21 @@ def stage_fact_rows(extract: DataFrame, run: LoadRun) -> DataFrame:
     return read_extract_run(extract, run.run_id).select(*FACT_ATTRIBUTES)
 
 
-def fact_state(wh: Warehouse, before_run: int | None = None) -> DataFrame:
-    prev = wh.last_commit(FACT, before_run)
-    return wh.read_commit(prev, FACT) if prev is not None else _empty_fact(wh.spark)
+def fact_state(wh: Warehouse, before_run: int | None = None, target: str = FACT) -> DataFrame:
+    prev = wh.last_commit(target, before_run)
+    return wh.read_commit(prev, target) if prev is not None else _empty_fact(wh.spark)
 
 
-def apply_fact_run(wh: Warehouse, extract: DataFrame, run: LoadRun, stop_before_commit: bool = False):
+def apply_fact_run(wh: Warehouse, extract: DataFrame, run: LoadRun, stop_before_commit: bool = False, target: str = FACT):
     """Merge one run into the fact, check it and commit; returns the audit row."""
     ctx = RunContext(run.run_id, run.load_mode, run.effective_at, run.session_no, run.package_name, run.started_at)
     staged = stage_fact_rows(extract, run)
-    state = fact_state(wh)
-    high = max([r.sk_high or 0 for r in wh.audit_rows(FACT)] + [0])
+    state = fact_state(wh, target=target)
+    high = max([r.sk_high or 0 for r in wh.audit_rows(target)] + [0])
     batch = staged.distinct()
     batch = batch.withColumn("dw_hash", row_hash(batch, FACT_ATTRIBUTES))
     merged = merge_fact(state, batch, KEY, FACT_ATTRIBUTES, "fact_sk", ctx, high, _buckets(wh))
-    path = wh.write(merged, FACT, run.run_id)
+    path = wh.write(merged, target, run.run_id)
     written = wh.spark.read.schema(merged.schema).parquet(path)
     live = ~F.col("dw_is_deleted")
     metrics = written.agg(
@@ -96,7 +96,7 @@ def apply_fact_run(wh: Warehouse, extract: DataFrame, run: LoadRun, stop_before_
     values = Q.collect_counts(Q.profile_frame(staged, KEY), metrics)
     profile = {k: values[k] for k in ("rows_read", "rows", "null_keys", "distinct_keys")}
     base = dict(
-        target=FACT,
+        target=target,
         run_id=run.run_id,
         object_name=run.object_name,
         load_mode=run.load_mode,
@@ -123,7 +123,7 @@ def apply_fact_run(wh: Warehouse, extract: DataFrame, run: LoadRun, stop_before_
         skipped=values["skipped"],
         deleted=values["deleted"],
         sk_high=max(high, values["sk_high"]),
-        tables={FACT: path},
+        tables={target: path},
         checks=checks,
         message="; ".join(c["check_name"] for c in failed) or None,
     )
