@@ -179,6 +179,15 @@ PAIR_COLUMNS = ("dw_table", "asset_mk", "asset_sk") + KEYS + ATTRIBUTES + (
 def mk_pair(spark: SparkSession, source_dir: str) -> DataFrame:
     """The master-key pair as stored: ``dw_table`` names current or history."""
     wh, target = _mk_loaded(spark, source_dir, MK_PAIR, "pair")
+    return pair_state(wh, target)
+
+
+def pair_state(wh: Warehouse, target: HistoryTarget) -> DataFrame:
+    """A pair as stored (``dw_table`` names the table), or its initial state."""
+    from tessera.operators.history import split_pair
+
+    if wh.last_commit(target.name) is None:
+        return split_pair(published(wh, target))
     return wh.read(target.name)
 
 

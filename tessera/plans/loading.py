@@ -200,5 +200,17 @@ def ensure_loaded(spark, source_dir: str, target: HistoryTarget, object_name: st
 
 
 def published(wh: Warehouse, target: HistoryTarget, before_run: int | None = None) -> DataFrame:
+    """The target's published state; before its first successful load, its
+    initial state (only the Unknown row, or empty)."""
+    if wh.last_commit(target.name, before_run) is None:
+        return initial_state(wh, target)
     df = wh.read(target.name, before_run=before_run)
     return df.drop("dw_table") if "dw_table" in df.columns else df
+
+
+def initial_state(wh: Warehouse, target: HistoryTarget) -> DataFrame:
+    from tessera.sources.extracts import LoadRun
+
+    probe = LoadRun(0, "", "Initial", _dt.datetime(1990, 1, 1), _dt.date(1990, 1, 1), "", _dt.datetime(1990, 1, 1), None, None, None)
+    data_schema = target.stage(probe).schema
+    return empty_versions(wh.spark, target.spec, data_schema, context(probe, target.spec))
