@@ -3,20 +3,31 @@ registered as views under their names. Tests compare the Spark jobs with them
 (DuckDB dialect)."""
 
 DUPLICATE_KEY_REPORT_SQL = """
-WITH keyed AS (
-  SELECT 'asset_snapshots' AS table_name, run_id, [system_code, asset_number] AS k, md5(CAST(ROW(s.*) AS VARCHAR)) AS r FROM (SELECT DISTINCT * FROM asset_snapshots) s
-  UNION ALL SELECT 'asset_status_snapshots', run_id, [asset_source, asset_number, status_code], md5(CAST(ROW(s.*) AS VARCHAR)) FROM (SELECT DISTINCT * FROM asset_status_snapshots) s
-  UNION ALL SELECT 'asset_links', run_id, [system_code, child_asset_number], md5(CAST(ROW(s.*) AS VARCHAR)) FROM (SELECT DISTINCT * FROM asset_links) s
-  UNION ALL SELECT 'site_codes', run_id, [site_code], md5(CAST(ROW(s.*) AS VARCHAR)) FROM (SELECT DISTINCT * FROM site_codes) s
-  UNION ALL SELECT 'work_orders', run_id, [system_code, work_order_no], md5(CAST(ROW(s.*) AS VARCHAR)) FROM (SELECT DISTINCT * FROM work_orders) s
-  UNION ALL SELECT 'meter_readings', run_id, [CAST(reading_id AS VARCHAR)], md5(CAST(ROW(s.*) AS VARCHAR)) FROM (SELECT DISTINCT * FROM meter_readings) s
-)
-SELECT table_name, run_id,
-       array_to_string(list_transform(k, x -> coalesce(x, '')), '|') AS key_text,
-       count(*) AS distinct_rows
-FROM keyed
-GROUP BY table_name, run_id, k
-HAVING count(*) >= 2 OR list_contains(list_transform(k, x -> x IS NULL), true)
+SELECT 'asset_snapshots' AS table_name, run_id,
+       concat_ws('|', coalesce(system_code, ''), coalesce(asset_number, '')) AS key_text, count(*) AS distinct_rows
+FROM (SELECT DISTINCT * FROM asset_snapshots) GROUP BY run_id, system_code, asset_number
+HAVING count(*) >= 2 OR system_code IS NULL OR asset_number IS NULL
+UNION ALL
+SELECT 'asset_status_snapshots', run_id,
+       concat_ws('|', coalesce(asset_source, ''), coalesce(asset_number, ''), coalesce(status_code, '')), count(*)
+FROM (SELECT DISTINCT * FROM asset_status_snapshots) GROUP BY run_id, asset_source, asset_number, status_code
+HAVING count(*) >= 2 OR asset_source IS NULL OR asset_number IS NULL OR status_code IS NULL
+UNION ALL
+SELECT 'asset_links', run_id, concat_ws('|', coalesce(system_code, ''), coalesce(child_asset_number, '')), count(*)
+FROM (SELECT DISTINCT * FROM asset_links) GROUP BY run_id, system_code, child_asset_number
+HAVING count(*) >= 2 OR system_code IS NULL OR child_asset_number IS NULL
+UNION ALL
+SELECT 'site_codes', run_id, coalesce(site_code, ''), count(*)
+FROM (SELECT DISTINCT * FROM site_codes) GROUP BY run_id, site_code
+HAVING count(*) >= 2 OR site_code IS NULL
+UNION ALL
+SELECT 'work_orders', run_id, concat_ws('|', coalesce(system_code, ''), coalesce(work_order_no, '')), count(*)
+FROM (SELECT DISTINCT * FROM work_orders) GROUP BY run_id, system_code, work_order_no
+HAVING count(*) >= 2 OR system_code IS NULL OR work_order_no IS NULL
+UNION ALL
+SELECT 'meter_readings', run_id, coalesce(CAST(reading_id AS VARCHAR), ''), count(*)
+FROM (SELECT DISTINCT * FROM meter_readings) GROUP BY run_id, reading_id
+HAVING count(*) >= 2 OR reading_id IS NULL
 """
 
 LATE_READING_COUNTS_SQL = """
