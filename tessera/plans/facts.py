@@ -73,7 +73,7 @@ def fact_state(wh: Warehouse, before_run: int | None = None, target: str = FACT)
     return wh.read_commit(prev, target) if prev is not None else _empty_fact(wh.spark)
 
 
-def apply_fact_run(wh: Warehouse, extract: DataFrame, run: LoadRun, stop_before_commit: bool = False, target: str = FACT):
+def apply_fact_run(wh: Warehouse, extract: DataFrame, run: LoadRun, stop_before_commit: bool = False, target: str = FACT, split: bool | None = None):
     """Merge one run into the fact, check it and commit; returns the audit row."""
     ctx = RunContext(run.run_id, run.load_mode, run.effective_at, run.session_no, run.package_name, run.started_at)
     staged = stage_fact_rows(extract, run)
@@ -81,13 +81,17 @@ def apply_fact_run(wh: Warehouse, extract: DataFrame, run: LoadRun, stop_before_
     high = max([r.sk_high or 0 for r in wh.audit_rows(target)] + [0])
     batch = staged.distinct()
     batch = batch.withColumn("dw_hash", row_hash(batch, FACT_ATTRIBUTES))
-    merged = merge_fact(state, batch, KEY, FACT_ATTRIBUTES, "fact_sk", ctx, high, _buckets(wh))
+    from tessera.plans.loading import split_bound
+
+    bound = split_bound(wh, target, staged, ctx.full_like, split)
+    merged = merge_fact(state, batch, KEY, FACT_ATTRIBUTES, "fact_sk", ctx, high, _buckets(wh), batch_rows=bound)
     path = wh.write(merged, target, run.run_id)
     written = wh.spark.read.schema(merged.schema).parquet(path)
     live = ~F.col("dw_is_deleted")
     metrics = written.agg(
         F.count_if(live & F.col("dw_in_batch")).alias("live_of_batch"),
         F.max("fact_sk").alias("sk_high"),
+        F.count(F.lit(1)).alias("state_rows"),
         F.count_if(F.col("dw_change") == "New").alias("new_keys"),
         F.count_if(F.col("dw_change") == "Update").alias("updated"),
         F.count_if(F.col("dw_change") == "Skip").alias("skipped"),
@@ -123,6 +127,7 @@ def apply_fact_run(wh: Warehouse, extract: DataFrame, run: LoadRun, stop_before_
         skipped=values["skipped"],
         deleted=values["deleted"],
         sk_high=max(high, values["sk_high"]),
+        state_rows=values["state_rows"],
         tables={target: path},
         checks=checks,
         message="; ".join(c["check_name"] for c in failed) or None,

@@ -44,12 +44,28 @@ class HistoryTarget:
     layout: str = "single"
     history_severity: dict | None = None
     before_load: Callable[[LoadRun], None] | None = None
+    split: bool | None = None
 
     @property
     def name(self) -> str:
         return self.spec.target
 
 
+def split_bound(wh: Warehouse, name: str, staged: DataFrame, full: bool, force: bool | None = None) -> int | None:
+    """The batch's row count when the merge should split off untouched rows
+    (a small Delta batch against a large published state), else None."""
+    from tessera.operators.history import use_split
+
+    if full:
+        return None
+    prev = wh.last_commit(name)
+    state_rows = prev.state_rows if prev is not None else 0
+    if force is None and not use_split(False, 0, state_rows):
+        return None
+    rows = staged.count()
+    return rows if use_split(False, rows, state_rows, force) else None
+
+
 def context(run: LoadRun, spec: HistorySpec) -> RunContext:
     eff = run.effective_at.replace(microsecond=0)
     if spec.day_grain:
@@ -99,6 +115,7 @@ def state_metrics(state: DataFrame, target: HistoryTarget, ctx: RunContext, with
     aggs = [
         F.count_if(F.col(spec.sk) == -1).alias("unknown_member"),
         F.max(F.col(spec.sk)).alias("sk_high"),
+        F.count(F.lit(1)).alias("state_rows"),
         F.count_if(F.col("dw_change") == "New").alias("new_keys"),
         F.count_if(F.col("dw_change") == "Closed").alias("updated"),
         F.count_if(F.col("dw_change") == "Skip").alias("skipped"),
@@ -142,7 +159,8 @@ def apply_run(wh: Warehouse, target: HistoryTarget, run: LoadRun, stop_before_co
     )
     high = max([r.sk_high or 0 for r in wh.audit_rows(target.name)] + [0])
     batch = fingerprint(staged.distinct(), spec)
-    new_state = load_versions(state, batch, spec, ctx, high, _buckets(wh))
+    bound = split_bound(wh, target.name, staged, ctx.full_like or spec.always_full, target.split)
+    new_state = load_versions(state, batch, spec, ctx, high, _buckets(wh), batch_rows=bound)
     path = write_state(wh, target, new_state, run.run_id)
     written = wh.spark.read.schema(new_state.schema).parquet(path) if target.layout != "pair" else wh.spark.read.parquet(path).drop("dw_table")
     values = Q.collect_counts(Q.profile_frame(staged, keys), state_metrics(written, target, ctx, with_history=True))
@@ -168,6 +186,7 @@ def apply_run(wh: Warehouse, target: HistoryTarget, run: LoadRun, stop_before_co
         skipped=values["skipped"],
         deleted=values["deleted"],
         sk_high=max(high, values["sk_high"]),
+        state_rows=values["state_rows"],
         tables={target.name: path},
         checks=checks,
         message=message,

@@ -53,6 +53,7 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("skipped", T.LongType()),
         T.StructField("deleted", T.LongType()),
         T.StructField("sk_high", T.LongType()),
+        T.StructField("state_rows", T.LongType()),
         T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
         T.StructField("checks", T.ArrayType(CHECK_TYPE)),
         T.StructField("message", T.StringType()),

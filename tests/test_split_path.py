@@ -1,0 +1,31 @@
+"""The merge that splits off untouched rows gives the same tables as the
+single-shuffle merge."""
+
+from tessera.operators.history import HistorySpec
+from tessera.plans import facts, work_orders
+from tessera.plans.loading import HistoryTarget, load_runs
+from tessera.sources.extracts import schedule
+from tessera.sources.warehouse import Warehouse
+
+
+def test_split_history_merge_matches(spark, sf001):
+    wh = Warehouse.for_source(spark, sf001)
+    base = work_orders.transactions_target(spark, sf001)
+    spec = HistorySpec("work_order_split_check", base.spec.sk, base.spec.keys, base.spec.attributes, unknown=False)
+    target = HistoryTarget(spec, base.stage, layout="pair", history_severity=base.history_severity, split=True)
+    load_runs(wh, target, schedule(spark, sf001, "WorkOrder"))
+    got = sorted((tuple(r) for r in wh.read(spec.target).drop("wo_sk", "dw_update_date", "dw_change", "dw_in_batch").collect()), key=repr)
+    want = sorted((tuple(r) for r in work_orders.transaction_pair(spark, sf001).drop("wo_sk", "dw_update_date", "dw_change", "dw_in_batch").collect()), key=repr)
+    assert got == want
+
+
+def test_split_fact_merge_matches(spark, sf001):
+    wh = Warehouse.for_source(spark, sf001)
+    extract = facts.meter_extract(spark, sf001)
+    for run in schedule(spark, sf001, "MeterReading"):
+        if run.run_id not in wh.processed_runs("meter_split_check"):
+            facts.apply_fact_run(wh, extract, run, target="meter_split_check", split=True)
+    cols = [c for c in facts.FACT_COLUMNS if c != "fact_sk"]
+    got = sorted((tuple(r) for r in wh.read("meter_split_check").select(*cols).collect()), key=repr)
+    want = sorted((tuple(r) for r in facts.meter_reading_fact(spark, sf001).select(*cols).collect()), key=repr)
+    assert got == want
