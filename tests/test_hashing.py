@@ -10,6 +10,7 @@ def test_compat_vector(spark):
 
 
 def test_compat_matches_hashlib_on_unicode_and_nulls(spark):
+    # Names and codes made up for the test.
     rows = [("Zürich ", None, True), ("東京", "x~y", False), (None, "O'Brien\\", None)]
     df = spark.createDataFrame(rows, "a string, b string, c boolean")
     got = [r[0] for r in df.select(compat_row_hash(df, ["a", "b", "c"])).collect()]
