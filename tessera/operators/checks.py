@@ -112,18 +112,20 @@ def batch_checks(profile: dict, live_of_batch: int, unknown_rows: int | None, fu
     return out
 
 
-def version_flags(versions: DataFrame, keys: list[str], at: _dt.datetime, days: int | None = None) -> DataFrame:
+def version_flags(versions: DataFrame, keys: list[str], at: _dt.datetime, days: int | None = None, within: list[str] | None = None) -> DataFrame:
     """Add the per-row history flags (one shuffle, windows on the key).
 
     With ``days`` set, also flag ``cardinality_key`` (the key has two versions
     overlapping one calendar day of the ``days`` days up to ``at``) and
     ``first_of_key`` (one row per key), so keys can be counted in the same pass.
+    ``within`` names columns the rows are already partitioned by (a hash of
+    the key), so the windows reuse that partitioning instead of a shuffle.
     """
     from tessera.functions.columns import ts_text
     from tessera.functions.hashing import q
 
     h = f"TIMESTAMP_NTZ '{ts_text(at)}'"
-    part = ", ".join(q(k) for k in keys)
+    part = ", ".join([q(c) for c in (within or [])] + [q(k) for k in keys])
     over = f"OVER (PARTITION BY {part})"
     epoch = "TIMESTAMP_NTZ '1970-01-01 00:00:00'"
     start_s = f"timestampdiff(SECOND, {epoch}, dw_start_date)"
@@ -148,6 +150,7 @@ def version_flags(versions: DataFrame, keys: list[str], at: _dt.datetime, days:
 
 
 HISTORY_RULES = ("current_flag", "start_date", "version", "deleted_rows", "cardinality")
+FLAG_COLUMNS = ("multiple_current", "duplicate_version", "deleted_key", "overlap", "cardinality_key", "first_of_key")
 
 
 def history_aggregates(days: int = 3) -> list[Column]:

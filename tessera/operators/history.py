@@ -291,6 +291,12 @@ def apply_changes(tagged: DataFrame, unknown: DataFrame, spec: HistorySpec, ctx:
     """Every tagged row becomes one output row in a single projection: state
     rows are closed, deleted or kept; New and Update batch rows become open
     versions with new surrogate keys; ``Same`` batch rows are dropped."""
+    out = apply_rows(tagged, spec, ctx, sk_after, buckets).drop("_bucket")
+    return unknown.select(*out.columns).unionByName(out)
+
+
+def apply_rows(tagged: DataFrame, spec: HistorySpec, ctx: RunContext, sk_after: int, buckets: int) -> DataFrame:
+    """``apply_changes`` without the Unknown row, keeping ``_bucket``."""
     h = f"TIMESTAMP_NTZ '{ts_text(ctx.effective)}'"
     hm1 = f"({h} - INTERVAL 1 SECOND)"
     columns = version_schema(spec, tagged.select(*spec.data_columns).schema).fieldNames()
@@ -314,8 +320,7 @@ def apply_changes(tagged: DataFrame, unknown: DataFrame, spec: HistorySpec, ctx:
     if not spec.sk_from_source:
         exprs[spec.sk] = numbered_key(q(spec.sk), fresh, list(spec.match_keys), sk_after, buckets)
     rows = tagged.filter("NOT (_src = 1 AND dw_change = 'Same')")
-    out = rows.selectExpr(*[f"{exprs[c]} AS {q(c)}" if c in exprs else q(c) for c in columns])
-    return unknown.select(*columns).unionByName(out)
+    return rows.selectExpr(*[f"{exprs[c]} AS {q(c)}" if c in exprs else q(c) for c in columns], "_bucket")
 
 
 def _sql_text(value) -> str:

@@ -132,13 +132,76 @@ def state_metrics(state: DataFrame, target: HistoryTarget, ctx: RunContext, with
     return df.agg(*aggs)
 
 
+def merge_checked(state: DataFrame, staged: DataFrame, target: HistoryTarget, ctx: RunContext, high: int, buckets: int, bound: int | None):
+    """The next state, with the batch profile and the checks of the new state
+    observed while it is written.
+
+    Both observations sit in the final stage of the write (the history-rule
+    windows reuse the merge's key-bucket partitioning), so checking costs no
+    extra job and no second shuffle, and retried tasks are not counted twice.
+    With ``bound`` set, rows of keys outside the batch pass through unchecked;
+    their history did not change.
+    """
+    import uuid
+
+    from pyspark.sql import Observation
+
+    from tessera.functions.hashing import q
+    from tessera.operators.history import apply_rows, rewind_versions, split_touched, tag_changes
+
+    spec = target.spec
+    keys = list(spec.match_keys)
+    batch = fingerprint(staged.groupBy(*staged.columns).agg(F.count(F.lit(1)).alias("_n")), spec)
+    rewound = rewind_versions(state, ctx.effective)
+    has_unknown = spec.unknown and not spec.sk_from_source
+    unknown = rewound.filter(F.col(spec.sk) == -1) if has_unknown else None
+    rest = rewound.filter(F.col(spec.sk) != -1) if has_unknown else rewound
+    full = ctx.full_like or spec.always_full
+    untouched = None
+    if bound is not None and not full:
+        rest, untouched = split_touched(rest, batch, keys)
+    tagged = tag_changes(rest, batch, spec, full, buckets)
+    over = f"OVER (PARTITION BY _bucket, {', '.join(q(k) for k in keys)})"
+    tagged = tagged.withColumn("_batch_rows", F.expr(f"sum(CASE WHEN _src = 1 THEN 1 ELSE 0 END) {over}"))
+    nulls = " OR ".join(f"{q(k)} IS NULL" for k in keys)
+    profile = Observation(f"profile-{uuid.uuid4().hex}")
+    tagged = tagged.observe(
+        profile,
+        F.expr("coalesce(sum(CASE WHEN _src = 1 THEN _n END), 0)").alias("rows_read"),
+        F.expr("count_if(_src = 1)").alias("rows"),
+        F.expr(f"count_if(_src = 1 AND ({nulls}))").alias("null_keys"),
+        F.expr("CAST(round(coalesce(sum(CASE WHEN _src = 1 THEN 1.0D / _batch_rows END), 0D)) AS BIGINT)").alias("distinct_keys"),
+        F.expr("count_if(dw_change = 'New')").alias("new_keys"),
+        F.expr("count_if(_src = 0 AND dw_change = 'Closed')").alias("updated"),
+        F.expr("count_if(dw_change = 'Skip')").alias("skipped"),
+        F.expr("count_if(dw_change = 'Delete')").alias("deleted"),
+    )
+    rows = Q.version_flags(apply_rows(tagged, spec, ctx, high, buckets), keys, ctx.effective, days=3, within=["_bucket"]).drop("_bucket")
+    no_flags = {c: F.lit(False) for c in Q.FLAG_COLUMNS}
+    if unknown is not None:
+        rows = unknown.withColumns(no_flags).select(*rows.columns).unionByName(rows)
+    if untouched is not None:
+        rows = rows.unionByName(untouched.withColumns({"dw_change": F.lit("Carry"), "dw_in_batch": F.lit(False), **no_flags}).select(*rows.columns))
+    live = f"dw_end_date = TIMESTAMP_NTZ '{END_OF_TIME}' AND NOT dw_is_deleted" + (f" AND {q(spec.sk)} <> -1" if has_unknown else "")
+    written = Observation(f"state-{uuid.uuid4().hex}")
+    rows = rows.observe(
+        written,
+        F.expr(f"count_if({q(spec.sk)} = -1)").alias("unknown_member"),
+        F.expr(f"max({q(spec.sk)})").alias("sk_high"),
+        F.count(F.lit(1)).alias("state_rows"),
+        F.expr(f"count_if({live} AND dw_in_batch)").alias("live_of_batch"),
+        *Q.history_aggregates(3),
+    )
+    return rows.drop(*Q.FLAG_COLUMNS), profile, written
+
+
 def apply_run(wh: Warehouse, target: HistoryTarget, run: LoadRun, stop_before_commit: bool = False):
     """Apply one run; returns its audit row.
 
-    The merged state is written to a fresh folder, then one job profiles the
-    batch and checks what was written. A batch with a NULL key part or a key
-    on two different rows is refused and, like a failed fatal check, leaves
-    the previous state published.
+    One job merges the batch, writes the next state to a fresh folder and
+    observes the batch profile and the checks. A batch with a NULL key part or
+    a key on two different rows is refused and, like a failed fatal check,
+    leaves the previous state published.
     """
     spec = target.spec
     ctx = context(run, spec)
@@ -158,12 +221,10 @@ def apply_run(wh: Warehouse, target: HistoryTarget, run: LoadRun, stop_before_co
         package_name=run.package_name,
     )
     high = max([r.sk_high or 0 for r in wh.audit_rows(target.name)] + [0])
-    batch = fingerprint(staged.distinct(), spec)
     bound = split_bound(wh, target.name, staged, ctx.full_like or spec.always_full, target.split)
-    new_state = load_versions(state, batch, spec, ctx, high, _buckets(wh), batch_rows=bound)
+    new_state, profile_obs, state_obs = merge_checked(state, staged, target, ctx, high, _buckets(wh), bound)
     path = write_state(wh, target, new_state, run.run_id)
-    written = wh.spark.read.schema(new_state.schema).parquet(path) if target.layout != "pair" else wh.spark.read.parquet(path).drop("dw_table")
-    values = Q.collect_counts(Q.profile_frame(staged, keys), state_metrics(written, target, ctx, with_history=True))
+    values = {k: int(v or 0) for k, v in {**profile_obs.get, **state_obs.get}.items()}
     profile = {k: values[k] for k in ("rows_read", "rows", "null_keys", "distinct_keys")}
     base["rows_read"] = profile["rows_read"]
     if Q.batch_rejected(profile):
