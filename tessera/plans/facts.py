@@ -74,31 +74,53 @@ def fact_state(wh: Warehouse, before_run: int | None = None, target: str = FACT)
 
 
 def apply_fact_run(wh: Warehouse, extract: DataFrame, run: LoadRun, stop_before_commit: bool = False, target: str = FACT, split: bool | None = None):
-    """Merge one run into the fact, check it and commit; returns the audit row."""
+    """Merge one run into the fact, check it and commit; returns the audit row.
+
+    The batch profile and the counts of the new fact are observed while it is
+    written, so each run is one job.
+    """
+    import uuid
+
+    from pyspark.sql import Observation
+
+    from tessera.plans.loading import split_bound
+
     ctx = RunContext(run.run_id, run.load_mode, run.effective_at, run.session_no, run.package_name, run.started_at)
     staged = stage_fact_rows(extract, run)
     state = fact_state(wh, target=target)
     high = max([r.sk_high or 0 for r in wh.audit_rows(target)] + [0])
-    batch = staged.distinct()
+    batch = staged.groupBy(*staged.columns).agg(F.count(F.lit(1)).alias("_n"))
     batch = batch.withColumn("dw_hash", row_hash(batch, FACT_ATTRIBUTES))
-    from tessera.plans.loading import split_bound
-
     bound = split_bound(wh, target, staged, ctx.full_like, split)
-    merged = merge_fact(state, batch, KEY, FACT_ATTRIBUTES, "fact_sk", ctx, high, _buckets(wh), batch_rows=bound)
+    profile = Observation(f"profile-{uuid.uuid4().hex}")
+    written = Observation(f"state-{uuid.uuid4().hex}")
+
+    def tagged(u):
+        u = u.withColumn("_batch_rows", F.expr("sum(CASE WHEN _src = 1 THEN 1 ELSE 0 END) OVER (PARTITION BY _bucket, reading_id)"))
+        return u.observe(
+            profile,
+            F.expr("coalesce(sum(CASE WHEN _src = 1 THEN _n END), 0)").alias("rows_read"),
+            F.expr("count_if(_src = 1)").alias("rows"),
+            F.expr("count_if(_src = 1 AND reading_id IS NULL)").alias("null_keys"),
+            F.expr("CAST(round(coalesce(sum(CASE WHEN _src = 1 THEN 1.0D / _batch_rows END), 0D)) AS BIGINT)").alias("distinct_keys"),
+            F.expr("count_if(dw_change = 'New')").alias("new_keys"),
+            F.expr("count_if(dw_change = 'Update')").alias("updated"),
+            F.expr("count_if(dw_change = 'Skip')").alias("skipped"),
+            F.expr("count_if(dw_change = 'Delete')").alias("deleted"),
+        )
+
+    def output(df):
+        return df.observe(
+            written,
+            F.expr("count_if(NOT dw_is_deleted AND dw_in_batch)").alias("live_of_batch"),
+            F.max("fact_sk").alias("sk_high"),
+            F.count(F.lit(1)).alias("state_rows"),
+        )
+
+    merged = merge_fact(state, batch, KEY, FACT_ATTRIBUTES, "fact_sk", ctx, high, _buckets(wh), batch_rows=bound, observe_tagged=tagged, observe_output=output)
     path = wh.write(merged, target, run.run_id)
-    written = wh.spark.read.schema(merged.schema).parquet(path)
-    live = ~F.col("dw_is_deleted")
-    metrics = written.agg(
-        F.count_if(live & F.col("dw_in_batch")).alias("live_of_batch"),
-        F.max("fact_sk").alias("sk_high"),
-        F.count(F.lit(1)).alias("state_rows"),
-        F.count_if(F.col("dw_change") == "New").alias("new_keys"),
-        F.count_if(F.col("dw_change") == "Update").alias("updated"),
-        F.count_if(F.col("dw_change") == "Skip").alias("skipped"),
-        F.count_if(F.col("dw_change") == "Delete").alias("deleted"),
-    )
-    values = Q.collect_counts(Q.profile_frame(staged, KEY), metrics)
-    profile = {k: values[k] for k in ("rows_read", "rows", "null_keys", "distinct_keys")}
+    values = {k: int(v or 0) for k, v in {**profile.get, **written.get}.items()}
+    prof = {k: values[k] for k in ("rows_read", "rows", "null_keys", "distinct_keys")}
     base = dict(
         target=target,
         run_id=run.run_id,
@@ -107,14 +129,14 @@ def apply_fact_run(wh: Warehouse, extract: DataFrame, run: LoadRun, stop_before_
         effective_at=run.effective_at,
         session_no=run.session_no,
         package_name=run.package_name,
-        rows_read=profile["rows_read"],
+        rows_read=prof["rows_read"],
     )
-    if Q.batch_rejected(profile):
+    if Q.batch_rejected(prof):
         keys = staged.select(*KEY).filter(F.col("reading_id").isNotNull()).distinct()
         before = state.filter(~F.col("dw_is_deleted")).join(keys, KEY, "left_semi").count()
-        checks = Q.batch_checks(profile, before, None, ctx.full_like)
+        checks = Q.batch_checks(prof, before, None, ctx.full_like)
         return wh.log(**base, status="Failed", rows_written=0, sk_high=high, checks=checks, message="batch refused: NULL or duplicate keys")
-    checks = Q.batch_checks(profile, values["live_of_batch"], None, ctx.full_like)
+    checks = Q.batch_checks(prof, values["live_of_batch"], None, ctx.full_like)
     if stop_before_commit:
         raise Interrupted(f"stopped before committing run {run.run_id}")
     failed = Q.failed_fatal(checks)
