@@ -22,11 +22,16 @@ def allocate(wh: Warehouse, presets: DataFrame, keys: DataFrame, domain: str, ru
     for a load that later fails are kept.
     """
     reg = registry(wh)
-    stats = reg.filter(F.col("domain_code") == domain).agg(F.count_if("preset").alias("presets")).first()
+    stats = reg.agg(
+        F.count_if((F.col("domain_code") == domain) & F.col("preset")).alias("presets"),
+        F.max("master_key").alias("high"),
+    ).first()
+    after = stats.high or 0
     if not stats.presets:
-        wh.append(preset_rows(presets, domain).coalesce(1), REGISTRY)
+        seeded = preset_rows(presets, domain)
+        wh.append(seeded.coalesce(1), REGISTRY)
         reg = registry(wh)
-    after = reg.agg(F.max("master_key")).first()[0] or 0
+        after = max(after, seeded.agg(F.max("master_key")).first()[0] or 0)
     buckets = max(1, int(wh.spark.conf.get("spark.sql.shuffle.partitions", "200")))
     fresh = new_master_keys(reg, keys, domain, int(after), buckets, run_id)
     wh.append(fresh, REGISTRY)
