@@ -1 +1 @@
-"""Structured Streaming drivers of the loads."""
+"""The loads run as Structured Streaming jobs."""
