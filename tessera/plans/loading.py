@@ -238,6 +238,8 @@ def apply_run(wh: Warehouse, target: HistoryTarget, run: LoadRun, stop_before_co
     failed = Q.failed_fatal(checks)
     status = "Failed" if failed else "Succeeded"
     message = "; ".join(f"{c['check_name']} expected {c['expected']} got {c['actual']}" for c in failed) or None
+    if not failed:
+        message = rewind_note(wh, target.name, run.run_id, ctx.effective)
     return wh.log(
         **base,
         status=status,
@@ -254,6 +256,17 @@ def apply_run(wh: Warehouse, target: HistoryTarget, run: LoadRun, stop_before_co
     )
 
 
+def rewind_note(wh: Warehouse, name: str, run_id: int, effective: _dt.datetime) -> str | None:
+    """Audit note of a load that rewound the history: the committed runs whose
+    versions it discarded, which must be rerun to restore their changes."""
+    lost = sorted(
+        {r.run_id for r in wh.audit_rows(name) if r.status == "Succeeded" and r.run_id < run_id and r.effective_at is not None and r.effective_at >= effective}
+    )
+    if not lost:
+        return None
+    return f"rewound to {effective:%Y-%m-%d %H:%M:%S}; versions of runs {', '.join(map(str, lost))} discarded, rerun them"
+
+
 def load_runs(wh: Warehouse, target: HistoryTarget, runs: Iterable[LoadRun], until_run: int | None = None, stop_before: int | None = None) -> None:
     """Apply runs in order, resuming after the last one in the audit.
 

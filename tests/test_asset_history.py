@@ -87,3 +87,14 @@ def test_snapshot_as_of(spark, sf001):
     exp = {v["key"] for v in expected_master(sf001) if v["start"] <= at <= v["end"]} | {("UNKNOWN", "UNKNOWN")}
     got = [tuple(r[k] for k in KEYS) for r in df.collect()]
     assert len(got) == len(set(got)) and set(got) == exp
+
+
+def test_backdated_run_records_runs_to_rerun(spark, sf001):
+    from tessera.sources.warehouse import Warehouse
+
+    A.asset_master_history(spark, sf001)
+    runs = runs_of(sf001, "Asset")
+    back = [r for i, r in enumerate(runs) if any(p["effective_at"] > r["effective_at"] for p in runs[:i])][-1]
+    row = [r for r in Warehouse.for_source(spark, sf001).audit_rows("asset_master_history") if r.run_id == back["run_id"]][-1]
+    later = [r["run_id"] for r in runs if r["run_id"] < back["run_id"] and r["effective_at"] >= back["effective_at"]]
+    assert row.message and all(str(x) in row.message for x in later)
