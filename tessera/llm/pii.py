@@ -131,6 +131,11 @@ def pseudonymize(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     return df.withColumn(text, F.when(F.col(text).rlike("[0-9@]|[A-Fa-f]{24}") & F.col(text).rlike(ANY), changed).otherwise(F.col(text)))
 
 
+def pseudonymized(docs: DataFrame, key: str = "documents") -> DataFrame:
+    """``docs`` with personal data in ``text`` replaced and ``n_chars`` counted anew."""
+    return pseudonymize(docs, key).withColumn("n_chars", F.length("text").cast("long"))
+
+
 def pseudonymized_documents(spark: SparkSession, source_dir: str, key: str = "documents") -> DataFrame:
-    """All documents with their personal data replaced."""
-    return pseudonymize(spark.read.parquet(f"{source_dir}/documents.parquet"), key).withColumn("n_chars", F.length("text").cast("long"))
+    """All rows of the ``documents`` table with their personal data replaced."""
+    return pseudonymized(spark.read.parquet(f"{source_dir}/documents.parquet"), key)

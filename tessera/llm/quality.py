@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import same_text, slices, stored, text_bytes, word_hashes
+from tessera.llm.shared import counted, same_text, shingles, slices, stored, text_bytes, word_hashes
 
 #: Most labelled documents that the model is fitted on.
 FIT_ROWS = 20_000
@@ -36,15 +36,10 @@ def features(column: pa.Array) -> np.ndarray:
     shares = np.bincount(row * (len(BYTE_CLASSES) + 1) + kind[data], minlength=rows * (len(BYTE_CLASSES) + 1)).reshape(rows, -1)
     words, of = word_hashes(data, at)
     count = np.bincount(of, minlength=rows)
-    order = np.lexsort((words, of))
-    new = np.ones(len(order), bool)
-    new[1:] = (words[order][1:] != words[order][:-1]) | (of[order][1:] != of[order][:-1])
-    distinct = np.bincount(of[order][new], minlength=rows)
-    pairs = words[:-1] * np.uint64(3) + words[1:] if len(words) else words
-    pairs, pair_of = pairs[of[:-1] == of[1:]], of[:-1][of[:-1] == of[1:]]
-    order = np.lexsort((pairs, pair_of))
-    again = (pairs[order][1:] == pairs[order][:-1]) & (pair_of[order][1:] == pair_of[order][:-1])
-    repeated = np.bincount(pair_of[order][1:][again], minlength=rows)
+    distinct = np.bincount(counted(words, of)[1], minlength=rows)
+    pairs, pair_of = shingles(words, of, 2)
+    _, pair_of, times = counted(pairs, pair_of)
+    repeated = np.bincount(pair_of, times - 1, minlength=rows)
     some = np.maximum(count, 1)
     return np.column_stack((np.sqrt(shares / np.maximum(size, 1)[:, None]), np.log1p(count), size / some / 10, distinct / some / np.power(some, -0.15), np.sqrt(repeated / some)))
 

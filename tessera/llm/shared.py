@@ -70,8 +70,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def text_bytes(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """All bytes of a string column after each other and the offset of each row; null counts as empty."""
-    column = column.cast(pa.large_string()).fill_null("")
+    """All bytes of a string or binary column after each other and the offset of each row; null counts as empty."""
+    column = column.cast(pa.large_binary()).fill_null(b"")
     if not len(column):
         return np.zeros(0, np.uint8), np.zeros(1, np.int64)
     _, offsets, data = column.buffers()
@@ -114,10 +114,32 @@ def word_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return mix(words + length.astype(np.uint64)), np.searchsorted(at, starts, side="right") - 1
 
 
+def counted(hashes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct hashes of each row, cut to 44 bits, with their row and count; there are fewer than 2**20 rows."""
+    keys = np.sort(rows.astype(np.uint64) << np.uint64(44) | hashes >> np.uint64(20))
+    first = np.flatnonzero(np.concatenate((np.ones(min(len(keys), 1), bool), keys[1:] != keys[:-1])))
+    return keys[first] & np.uint64(2**44 - 1), (keys[first] >> np.uint64(44)).astype(np.int64), np.diff(np.append(first, len(keys)))
+
+
+def shingles(words: np.ndarray, rows: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hash and row of every run of ``size`` words; a row with fewer words has one shingle of them all."""
+    if not len(words):
+        return words, rows
+    out, last = words.copy(), len(words)
+    at = np.arange(last)
+    for i in range(1, size):
+        other = np.minimum(at + i, last - 1)
+        out = np.where((at + i < last) & (rows[other] == rows), mix(out * BASE + words[other]), out)
+    starts = np.flatnonzero(np.concatenate(([True], rows[1:] != rows[:-1])))
+    ends = np.append(starts[1:], last)[np.searchsorted(starts, at, side="right") - 1]
+    keep = (at + size <= ends) | np.isin(at, starts)
+    return out[keep], rows[keep]
+
+
 def hash_bytes(data: np.ndarray) -> int:
     """Polynomial hash of a byte string, block by block."""
     codes = mix(np.arange(1, 257, dtype=np.uint64))[data]
-    powers = np.cumprod(np.concatenate(([1], np.full(len(codes) - 1, BASE, np.uint64))), dtype=np.uint64)[::-1]
+    powers = np.cumprod(np.concatenate((np.ones(1, np.uint64), np.full(len(codes) - 1, BASE, np.uint64))), dtype=np.uint64)[::-1]
     return int(np.sum(codes * powers, dtype=np.uint64))
 
 
