@@ -71,7 +71,7 @@ def text_runs(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, ...]:
     recurs = np.zeros(len(start), bool)
     there = first < len(twice)
     recurs[there] = chosen[twice[first[there]] + 1] < (start + length + SPREAD - 1)[there]
-    recurs |= length == SPREAD
+    recurs |= np.repeat(pieces > 1, pieces)
     ones = np.ones(1, np.uint64)
     powers = np.cumprod(np.concatenate((ones, np.full(len(data) - 1, BASE, np.uint64))), dtype=np.uint64)
     back = np.cumprod(np.concatenate((ones, np.full(len(data) - 1, pow(int(BASE), -1, 2**64), np.uint64))), dtype=np.uint64)

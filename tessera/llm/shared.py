@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 
 #: Odd multiplier of the polynomial hashes, which are taken modulo 2**64.
 BASE = np.uint64(0x9E3779B97F4A7C15)
+#: Spark's setting that deletes shuffle files when the query that made them ends.
+CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -31,10 +33,16 @@ def shared_folder(spark: SparkSession) -> str:
 def stored(df: DataFrame) -> DataFrame:
     """Write ``df`` as a table in the shared folder and read it back.
 
-    This cuts the lineage and survives lost executors, as no executor holds the only copy.
+    This cuts the lineage and survives lost executors, as no executor holds the only copy. The shuffle
+    files that led to the table are deleted with the end of its writing.
     """
-    path = f"{shared_folder(df.sparkSession)}/llm-{uuid.uuid4().hex}"
-    df.write.parquet(path)
+    conf, path = df.sparkSession.conf, f"{shared_folder(df.sparkSession)}/llm-{uuid.uuid4().hex}"
+    before = conf.get(CLEANUP)
+    conf.set(CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.set(CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
