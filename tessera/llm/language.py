@@ -19,9 +19,9 @@ from tessera.llm.shared import slices, text_bytes
 #: Bytes in the longest n-gram, and the factor for each step to a shorter one.
 ORDER, BACKOFF = 5, 0.4
 #: Bytes of text in a shard.
-SHARD_BYTES = 16_000_000
+SHARD_BYTES = 8_000_000
 #: N-grams of a task that are held back to be summed before they are sent on.
-HELD = 3_000_000
+HELD = 1_500_000
 #: Context counts are told from n-gram counts by this bit of a code; the order stands above bit 56.
 CONTEXT = np.uint64(1 << 55)
 
@@ -47,11 +47,17 @@ def summed(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return distinct, np.bincount(where, counts, len(distinct)).astype(np.int64), where
 
 
+def neighbours(codes: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The same as :func:`summed` for codes that are in order."""
+    new = np.concatenate((np.ones(min(len(codes), 1), bool), codes[1:] != codes[:-1]))
+    return codes[new], np.add.reduceat(counts, np.flatnonzero(new)) if len(codes) else counts, np.cumsum(new) - 1
+
+
 def all_orders(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Codes and counts of n-grams of all orders and of their contexts, from those of the longest."""
     codes, numbers = [], []
     for order in range(ORDER, 0, -1):
-        context, times, _ = summed(grams >> np.uint64(8), counts)
+        context, times, _ = neighbours(grams >> np.uint64(8), counts)
         codes += [code(grams, order), code(context, order) | CONTEXT]
         numbers += [counts, times]
         grams, counts, _ = summed(grams & np.uint64(256 ** (order - 1) - 1), counts)
@@ -91,7 +97,7 @@ def scores(data: np.ndarray, at: np.ndarray, known: np.ndarray, total: np.ndarra
     levels = []
     for order in range(ORDER, 0, -1):
         row, grams = keys >> np.uint64(8 * order), keys & np.uint64(256**order - 1)
-        _, context, where = summed(keys >> np.uint64(8), counts)
+        _, context, where = neighbours(keys >> np.uint64(8), counts)
         others = total[np.searchsorted(known, code(grams, order))] - counts
         rest = total[np.searchsorted(known, code(grams >> np.uint64(8), order) | CONTEXT)] - context[where]
         shorter, fewer, lower = summed(row << np.uint64(8 * (order - 1)) | grams & np.uint64(256 ** (order - 1) - 1), counts)
@@ -118,7 +124,7 @@ def score(docs: DataFrame, shard_bytes: int = SHARD_BYTES) -> DataFrame:
     dealt = docs.select("doc_id", "text", F.pmod(F.xxhash64("doc_id"), F.lit(shards)).cast("int").alias("shard")).repartition(shards, "shard")
     exploded = dealt.mapInArrow(shard_counts, "shard int, gram long, n long")
     corpus = exploded.groupBy("gram").agg(F.sum("n").alias("total"))
-    counted = exploded.select("shard", "gram").distinct().join(corpus, "gram")
+    counted = exploded.select("shard", "gram").join(corpus, "gram")
 
     def run(texts: pa.Table, table: pa.Table) -> pa.Table:
         known = table.column("gram").to_numpy().view(np.uint64)
