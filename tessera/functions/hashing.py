@@ -29,7 +29,7 @@ def q(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def canonical_sql(df: DataFrame, name: str) -> str:
+def canonical_sql(df: DataFrame, name: str, fraction: str = "SSS") -> str:
     dtype = df.schema[name].dataType
     c = q(name)
     if isinstance(dtype, T.BooleanType):
@@ -37,7 +37,7 @@ def canonical_sql(df: DataFrame, name: str) -> str:
     if isinstance(dtype, T.DateType):
         return f"date_format({c}, 'yyyy-MM-dd')"
     if isinstance(dtype, (T.TimestampType, T.TimestampNTZType)):
-        return f"date_format({c}, 'yyyy-MM-dd HH:mm:ss.SSS')"
+        return f"date_format({c}, 'yyyy-MM-dd HH:mm:ss.{fraction}')"
     if isinstance(dtype, T.BinaryType):
         return f"hex({c})"
     return f"CAST({c} AS STRING)"
@@ -66,7 +66,7 @@ def compat_row_hash(df: DataFrame, columns: Sequence[str], sep: str = SEPARATOR,
 def row_hash(df: DataFrame, columns: Sequence[str], sep: str = SEPARATOR) -> Column:
     parts = []
     for c in columns:
-        t = canonical_sql(df, c)
+        t = canonical_sql(df, c, "SSSSSS")
         parts.append(f"CASE WHEN {t} IS NULL THEN 'N' ELSE concat(CAST(length({t}) AS STRING), ':', {t}) END")
     text = f"concat_ws({_lit(sep)}, {', '.join(parts)})"
     return F.expr(_hex40_sql(f"encode({text}, 'UTF-8')"))

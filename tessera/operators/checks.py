@@ -32,6 +32,7 @@ from tessera.functions.columns import date_lit, seconds_since_epoch, ts_lit
 
 FATAL = "fatal"
 WARNING = "warning"
+#: Most rows of a batch for targets that limit them.
 QUANTITY_LIMIT = 100_000_000
 
 
@@ -99,14 +100,16 @@ def batch_rejected(profile: dict) -> bool:
     return profile["null_keys"] > 0 or profile["distinct_keys"] < profile["rows"]
 
 
-def batch_checks(profile: dict, live_of_batch: int, unknown_rows: int | None, full_like: bool) -> list[dict]:
+def batch_checks(profile: dict, live_of_batch: int, unknown_rows: int | None, row_limit: int | None = None) -> list[dict]:
+    """Checks of one batch; only a target with a ``row_limit`` refuses a batch for its size."""
     s = profile["rows"]
     out = [
         check("total_quantity", s, live_of_batch, FATAL),
         check("quantity_pk", s, profile["distinct_keys"], FATAL),
-        check("quantity_limit", QUANTITY_LIMIT, s, FATAL, passed=0 <= s <= QUANTITY_LIMIT),
         check("null_pk", 0, profile["null_keys"], FATAL),
     ]
+    if row_limit is not None:
+        out.append(check("quantity_limit", row_limit, s, FATAL, passed=s <= row_limit))
     if unknown_rows is not None:
         out.append(check("unknown_member", 1, unknown_rows, WARNING))
     return out

@@ -329,44 +329,12 @@ def _sql_text(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-# Largest batch, in rows, whose keys are broadcast to split off untouched rows.
-BROADCAST_KEY_ROWS = 2_000_000
-# Smallest published state, in rows, for which splitting beats one shuffle of
-# the whole state (below it the extra jobs cost more than the shuffle saves).
-SPLIT_MIN_STATE_ROWS = 10_000_000
-
-
-def use_split(full: bool, batch_rows: int | None, state_rows: int | None, force: bool | None = None) -> bool:
-    if full or batch_rows is None:
-        return False
-    if force is not None:
-        return force and batch_rows <= BROADCAST_KEY_ROWS
-    return batch_rows <= BROADCAST_KEY_ROWS and (state_rows or 0) >= SPLIT_MIN_STATE_ROWS
-
-
-def split_touched(state: DataFrame, batch: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
-    """Rows of ``state`` whose key is in ``batch``, and the others.
-
-    The batch's distinct keys are broadcast (callers check the batch size
-    first), so the state is scanned but not shuffled.
-    """
-    marks = F.broadcast(batch.select(*keys).distinct().withColumn("_hit", F.lit(True)))
-    joined = state.join(marks, keys, "left")
-    touched = joined.filter(F.col("_hit").isNotNull()).drop("_hit")
-    untouched = joined.filter(F.col("_hit").isNull()).drop("_hit")
-    return touched, untouched
-
-
 def load_versions(
-    versions: DataFrame, batch: DataFrame, spec: HistorySpec, ctx: RunContext, sk_after: int, buckets: int, batch_rows: int | None = None
+    versions: DataFrame, batch: DataFrame, spec: HistorySpec, ctx: RunContext, sk_after: int, buckets: int
 ) -> DataFrame:
     """The next state of a version table after loading ``batch``.
 
-    ``batch`` holds distinct rows with unique, non-NULL keys and ``dw_hash``.
-    When ``batch_rows`` is given (a Delta batch checked to be small, see
-    ``use_split``), versions of other keys are unchanged, so they pass through
-    without a shuffle and only the versions of the batch's keys are classified.
-    """
+    ``batch`` holds distinct rows with unique, non-NULL keys and ``dw_hash``.    """
     rewound = rewind_versions(versions, ctx.effective)
     if spec.unknown and not spec.sk_from_source:
         unknown = rewound.filter(F.col(spec.sk) == -1)
@@ -375,14 +343,8 @@ def load_versions(
         unknown = rewound.limit(0)
         rest = rewound
     full = ctx.full_like or spec.always_full
-    untouched = None
-    if batch_rows is not None and not full:
-        rest, untouched = split_touched(rest, batch, list(spec.match_keys))
     tagged = tag_changes(rest, batch, spec, full, buckets)
-    out = apply_changes(tagged, unknown, spec, ctx, sk_after, buckets)
-    if untouched is not None:
-        out = out.unionByName(untouched.withColumns({"dw_change": F.lit("Carry"), "dw_in_batch": F.lit(False)}).select(*out.columns))
-    return out
+    return apply_changes(tagged, unknown, spec, ctx, sk_after, buckets)
 
 
 def snapshot_as_of(versions: DataFrame, at) -> DataFrame:

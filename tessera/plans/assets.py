@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.columns import END_OF_TIME, ts_lit
-from tessera.operators.checks import FATAL, WARNING
+from tessera.operators.checks import FATAL, QUANTITY_LIMIT, WARNING
 from tessera.operators.history import HistorySpec, change_set, rewind_versions, tag_changes, fingerprint
 from tessera.operators.keys import resolve_master_keys
 from tessera.plans import registry as R
@@ -96,7 +96,7 @@ def _stage(extract: DataFrame, capacity: str | None, drop_reserved: bool = False
 
 
 def master_target(spark: SparkSession, source_dir: str) -> HistoryTarget:
-    return HistoryTarget(MASTER, _stage(asset_extract(spark, source_dir), "decimal(20,4)"), history_severity=HISTORY_SEVERITY)
+    return HistoryTarget(MASTER, _stage(asset_extract(spark, source_dir), "decimal(20,4)"), history_severity=HISTORY_SEVERITY, row_limit=QUANTITY_LIMIT)
 
 
 def datastore_target(spark: SparkSession, source_dir: str) -> HistoryTarget:

@@ -73,7 +73,7 @@ def fact_state(wh: Warehouse, before_run: int | None = None, target: str = FACT)
     return wh.read_commit(prev, target) if prev is not None else _empty_fact(wh.spark)
 
 
-def apply_fact_run(wh: Warehouse, extract: DataFrame, run: LoadRun, stop_before_commit: bool = False, target: str = FACT, split: bool | None = None):
+def apply_fact_run(wh: Warehouse, extract: DataFrame, run: LoadRun, stop_before_commit: bool = False, target: str = FACT):
     """Merge one run into the fact, check it and commit; returns the audit row.
 
     The batch profile and the counts of the new fact are observed while it is
@@ -83,15 +83,12 @@ def apply_fact_run(wh: Warehouse, extract: DataFrame, run: LoadRun, stop_before_
 
     from pyspark.sql import Observation
 
-    from tessera.plans.loading import split_bound
-
     ctx = RunContext(run.run_id, run.load_mode, run.effective_at, run.session_no, run.package_name, run.started_at)
     staged = stage_fact_rows(extract, run)
     state = fact_state(wh, target=target)
     high = max([r.sk_high or 0 for r in wh.audit_rows(target)] + [0])
     batch = staged.groupBy(*staged.columns).agg(F.count(F.lit(1)).alias("_n"))
     batch = batch.withColumn("dw_hash", row_hash(batch, FACT_ATTRIBUTES))
-    bound = split_bound(wh, target, staged, ctx.full_like, split)
     profile = Observation(f"profile-{uuid.uuid4().hex}")
     written = Observation(f"state-{uuid.uuid4().hex}")
 
@@ -117,7 +114,7 @@ def apply_fact_run(wh: Warehouse, extract: DataFrame, run: LoadRun, stop_before_
             F.count(F.lit(1)).alias("state_rows"),
         )
 
-    merged = merge_fact(state, batch, KEY, FACT_ATTRIBUTES, "fact_sk", ctx, high, _buckets(wh), batch_rows=bound, observe_tagged=tagged, observe_output=output)
+    merged = merge_fact(state, batch, KEY, FACT_ATTRIBUTES, "fact_sk", ctx, high, _buckets(wh), observe_tagged=tagged, observe_output=output)
     path = wh.write(merged, target, run.run_id)
     values = {k: int(v or 0) for k, v in {**profile.get, **written.get}.items()}
     prof = {k: values[k] for k in ("rows_read", "rows", "null_keys", "distinct_keys")}
@@ -134,9 +131,9 @@ def apply_fact_run(wh: Warehouse, extract: DataFrame, run: LoadRun, stop_before_
     if Q.batch_rejected(prof):
         keys = staged.select(*KEY).filter(F.col("reading_id").isNotNull()).distinct()
         before = state.filter(~F.col("dw_is_deleted")).join(keys, KEY, "left_semi").count()
-        checks = Q.batch_checks(prof, before, None, ctx.full_like)
+        checks = Q.batch_checks(prof, before, None)
         return wh.log(**base, status="Failed", rows_written=0, sk_high=high, checks=checks, message="batch refused: NULL or duplicate keys")
-    checks = Q.batch_checks(prof, values["live_of_batch"], None, ctx.full_like)
+    checks = Q.batch_checks(prof, values["live_of_batch"], None)
     if stop_before_commit:
         raise Interrupted(f"stopped before committing run {run.run_id}")
     failed = Q.failed_fatal(checks)
@@ -264,10 +261,10 @@ def late_reading_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     prior = prior.withColumn(
         "p", F.aggregate(F.filter("_prev", lambda x: x["effective_at"] < F.col("effective_at")), F.lit(None).cast("timestamp_ntz"), lambda acc, x: F.coalesce(F.greatest(acc, x["effective_at"]), x["effective_at"]))
     ).select("run_id", "p")
-    readings = meter_extract(spark, source_dir).select("run_id", "reading_at", "quality_code")
+    readings = meter_extract(spark, source_dir).select("run_id", "reading_at", "quality_code", F.lit(1).alias("_row"))
     joined = readings.join(F.broadcast(prior), "run_id", "right")
     return joined.groupBy("run_id").agg(
-        F.count("reading_at").alias("rows"),
+        F.count("_row").alias("rows"),
         F.count_if(F.col("reading_at") < F.col("p")).alias("late_rows"),
         F.count_if(F.col("quality_code") == "C").alias("corrections"),
     )

@@ -24,7 +24,6 @@ from tessera.operators.history import (
     RunContext,
     empty_versions,
     fingerprint,
-    load_versions,
     split_pair,
 )
 from tessera.sources.extracts import LoadRun
@@ -44,28 +43,14 @@ class HistoryTarget:
     layout: str = "single"
     history_severity: dict | None = None
     before_load: Callable[[LoadRun], None] | None = None
-    split: bool | None = None
+    row_limit: int | None = None  # a batch with more rows is refused
+    rows_read: Callable[[LoadRun], int] | None = None  # for stages that drop extract rows
 
     @property
     def name(self) -> str:
         return self.spec.target
 
 
-def split_bound(wh: Warehouse, name: str, staged: DataFrame, full: bool, force: bool | None = None) -> int | None:
-    """The batch's row count when the merge should split off untouched rows
-    (a small Delta batch against a large published state), else None."""
-    from tessera.operators.history import use_split
-
-    if full:
-        return None
-    prev = wh.last_commit(name)
-    state_rows = prev.state_rows if prev is not None else 0
-    if force is None and not use_split(False, 0, state_rows):
-        return None
-    rows = staged.count()
-    return rows if use_split(False, rows, state_rows, force) else None
-
-
 def context(run: LoadRun, spec: HistorySpec) -> RunContext:
     eff = run.effective_at.replace(microsecond=0)
     if spec.day_grain:
@@ -132,22 +117,20 @@ def state_metrics(state: DataFrame, target: HistoryTarget, ctx: RunContext, with
     return df.agg(*aggs)
 
 
-def merge_checked(state: DataFrame, staged: DataFrame, target: HistoryTarget, ctx: RunContext, high: int, buckets: int, bound: int | None):
+def merge_checked(state: DataFrame, staged: DataFrame, target: HistoryTarget, ctx: RunContext, high: int, buckets: int):
     """The next state, with the batch profile and the checks of the new state
     observed while it is written.
 
     Both observations sit in the final stage of the write (the history-rule
     windows reuse the merge's key-bucket partitioning), so checking costs no
     extra job and no second shuffle, and retried tasks are not counted twice.
-    With ``bound`` set, rows of keys outside the batch pass through unchecked;
-    their history did not change.
     """
     import uuid
 
     from pyspark.sql import Observation
 
     from tessera.functions.hashing import q
-    from tessera.operators.history import apply_rows, rewind_versions, split_touched, tag_changes
+    from tessera.operators.history import apply_rows, rewind_versions, tag_changes
 
     spec = target.spec
     keys = list(spec.match_keys)
@@ -157,9 +140,6 @@ def merge_checked(state: DataFrame, staged: DataFrame, target: HistoryTarget, ct
     unknown = rewound.filter(F.col(spec.sk) == -1) if has_unknown else None
     rest = rewound.filter(F.col(spec.sk) != -1) if has_unknown else rewound
     full = ctx.full_like or spec.always_full
-    untouched = None
-    if bound is not None and not full:
-        rest, untouched = split_touched(rest, batch, keys)
     tagged = tag_changes(rest, batch, spec, full, buckets)
     over = f"OVER (PARTITION BY _bucket, {', '.join(q(k) for k in keys)})"
     tagged = tagged.withColumn("_batch_rows", F.expr(f"sum(CASE WHEN _src = 1 THEN 1 ELSE 0 END) {over}"))
@@ -180,8 +160,6 @@ def merge_checked(state: DataFrame, staged: DataFrame, target: HistoryTarget, ct
     no_flags = {c: F.lit(False) for c in Q.FLAG_COLUMNS}
     if unknown is not None:
         rows = unknown.withColumns(no_flags).select(*rows.columns).unionByName(rows)
-    if untouched is not None:
-        rows = rows.unionByName(untouched.withColumns({"dw_change": F.lit("Carry"), "dw_in_batch": F.lit(False), **no_flags}).select(*rows.columns))
     live = f"dw_end_date = TIMESTAMP_NTZ '{END_OF_TIME}' AND NOT dw_is_deleted" + (f" AND {q(spec.sk)} <> -1" if has_unknown else "")
     written = Observation(f"state-{uuid.uuid4().hex}")
     rows = rows.observe(
@@ -221,17 +199,16 @@ def apply_run(wh: Warehouse, target: HistoryTarget, run: LoadRun, stop_before_co
         package_name=run.package_name,
     )
     high = max([r.sk_high or 0 for r in wh.audit_rows(target.name)] + [0])
-    bound = split_bound(wh, target.name, staged, ctx.full_like or spec.always_full, target.split)
-    new_state, profile_obs, state_obs = merge_checked(state, staged, target, ctx, high, _buckets(wh), bound)
+    new_state, profile_obs, state_obs = merge_checked(state, staged, target, ctx, high, _buckets(wh))
     path = write_state(wh, target, new_state, run.run_id)
     values = {k: int(v or 0) for k, v in {**profile_obs.get, **state_obs.get}.items()}
     profile = {k: values[k] for k in ("rows_read", "rows", "null_keys", "distinct_keys")}
-    base["rows_read"] = profile["rows_read"]
+    base["rows_read"] = target.rows_read(run) if target.rows_read else profile["rows_read"]
     if Q.batch_rejected(profile):
         before = Q.collect_counts(state_metrics(state, target, ctx, with_history=False, batch_keys=staged.select(*keys).distinct()))
-        checks = Q.batch_checks(profile, before["live_of_batch"], before["unknown_member"] if has_unknown else None, ctx.full_like)
+        checks = Q.batch_checks(profile, before["live_of_batch"], before["unknown_member"] if has_unknown else None, target.row_limit)
         return wh.log(**base, status="Failed", rows_written=0, sk_high=high, checks=checks, message="batch refused: NULL or duplicate keys")
-    checks = Q.batch_checks(profile, values["live_of_batch"], values["unknown_member"] if has_unknown else None, ctx.full_like)
+    checks = Q.batch_checks(profile, values["live_of_batch"], values["unknown_member"] if has_unknown else None, target.row_limit)
     checks += Q.history_checks_from(values, severity=target.history_severity)
     if stop_before_commit:
         raise Interrupted(f"stopped before committing run {run.run_id}")

@@ -101,6 +101,8 @@ class LoadFailed(RuntimeError):
 
 
 _SHARED: dict[tuple[int, str], "Warehouse"] = {}
+#: Setting that names a folder, shared by the cluster, where warehouses last.
+LASTING = "spark.tessera.warehouse.dir"
 
 
 class Warehouse:
@@ -115,8 +117,17 @@ class Warehouse:
 
     @classmethod
     def for_source(cls, spark: SparkSession, source_dir: str) -> "Warehouse":
-        """The session's warehouse for the extracts in ``source_dir``."""
-        root = f"{work_root(spark)}/warehouse/{_fingerprint(source_dir)}"
+        """The warehouse for the extracts in ``source_dir``.
+
+        With the setting ``spark.tessera.warehouse.dir`` it lasts: later applications that name the same
+        source resume after its last committed run, also when new extracts have arrived. Without it the
+        warehouse lies under the session's checkpoint directory and serves one application.
+        """
+        lasting = spark.conf.get(LASTING, None)
+        if lasting:
+            root = f"{lasting.rstrip('/')}/{hashlib.sha256(source_dir.rstrip('/').encode()).hexdigest()[:16]}"
+        else:
+            root = f"{work_root(spark)}/warehouse/{_fingerprint(source_dir)}"
         key = (id(spark.sparkContext), root)
         if key not in _SHARED:
             _SHARED[key] = cls(spark, root)
