@@ -165,7 +165,7 @@ class KnownWords:
     word. After ``limit`` words it starts anew, which bounds the memory and changes no result.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 500_000):
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 250_000):
         self.encode, self.limit = encode, limit
         self.number: dict[str, int] = {}
         self.ids, self.at = np.zeros(0, np.int32), np.zeros(1, np.int64)
@@ -194,8 +194,11 @@ def distinct_words(lists: pa.ListArray) -> tuple[list[str], np.ndarray, np.ndarr
     return words.dictionary.to_numpy(zero_copy_only=False).tolist(), words.indices.to_numpy(), at - at[0]
 
 
-def slices(batch: pa.RecordBatch, column: str, size: int = 4_000_000) -> Iterator[pa.RecordBatch]:
-    """Parts of a batch with about ``size`` bytes of ``column`` each."""
+def slices(batch: pa.RecordBatch, column: str, size: int = 1_000_000) -> Iterator[pa.RecordBatch]:
+    """Parts of a batch with about ``size`` bytes of ``column`` each.
+
+    Work on texts takes some hundred bytes of memory for each byte of text, so the size bounds a worker's memory.
+    """
     step = max(1, int(batch.num_rows * size / max(1, batch.column(column).nbytes)))
     for i in range(0, batch.num_rows, step):
         yield batch.slice(i, step)
