@@ -100,8 +100,8 @@ def batch_rejected(profile: dict) -> bool:
     return profile["null_keys"] > 0 or profile["distinct_keys"] < profile["rows"]
 
 
-def batch_checks(profile: dict, live_of_batch: int, unknown_rows: int | None, row_limit: int | None = None) -> list[dict]:
-    """Checks of one batch; only a target with a ``row_limit`` refuses a batch for its size."""
+def batch_checks(profile: dict, live_of_batch: int, unknown_rows: int | None, row_limit: int | None = None, least: int | None = None) -> list[dict]:
+    """Checks of one batch; it is refused for its size only above ``row_limit`` or, without one, below ``least``."""
     s = profile["rows"]
     out = [
         check("total_quantity", s, live_of_batch, FATAL),
@@ -110,6 +110,8 @@ def batch_checks(profile: dict, live_of_batch: int, unknown_rows: int | None, ro
     ]
     if row_limit is not None:
         out.append(check("quantity_limit", row_limit, s, FATAL, passed=s <= row_limit))
+    elif least is not None:
+        out.append(check("quantity_limit", least, s, FATAL, passed=s >= least))
     if unknown_rows is not None:
         out.append(check("unknown_member", 1, unknown_rows, WARNING))
     return out

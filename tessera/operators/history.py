@@ -172,6 +172,25 @@ def empty_versions(spark: SparkSession, spec: HistorySpec, data_schema: T.Struct
     return spark.createDataFrame([], version_schema(spec, data_schema))
 
 
+def claims_unknown(spec: HistorySpec) -> Column:
+    """Whether a row's business key is that of the reserved member: last part '-1', or all parts 'UNKNOWN'."""
+    unknown = F.lit(True)
+    for key in spec.keys:
+        unknown = unknown & (F.col(key) == spec.string_unknown)
+    return F.coalesce((F.col(spec.keys[-1]) == "-1") | unknown, F.lit(False))
+
+
+def repair_unknown_member(versions: DataFrame, spec: HistorySpec) -> DataFrame:
+    """The version table with exactly one reserved member, whose surrogate key is -1.
+
+    Rows that claim to be it under another surrogate key go, and the Unknown row is added if there is none.
+    """
+    kept = versions.filter((F.col(spec.sk) == -1) | ~claims_unknown(spec))
+    ctx = RunContext(0, "Initial", _dt.datetime(1990, 1, 1), None, None, None)
+    own = unknown_member(versions.sparkSession, spec, versions.schema, ctx).select(versions.columns)
+    return kept.unionByName(own.join(kept.filter(F.col(spec.sk) == -1).select(spec.sk), spec.sk, "left_anti"))
+
+
 def rewind_versions(versions: DataFrame, at: _dt.datetime) -> DataFrame:
     """The version table as it stood just before ``at``.
 

@@ -105,7 +105,7 @@ def datastore_target(spark: SparkSession, source_dir: str) -> HistoryTarget:
 
 
 def dimension_target(spark: SparkSession, source_dir: str) -> HistoryTarget:
-    return HistoryTarget(DIMENSION, _stage(asset_extract(spark, source_dir), None, drop_reserved=True), history_severity=HISTORY_SEVERITY)
+    return HistoryTarget(DIMENSION, _stage(asset_extract(spark, source_dir), None, drop_reserved=True), history_severity=HISTORY_SEVERITY, repairs=True)
 
 
 def mk_target(spark: SparkSession, source_dir: str, wh: Warehouse, spec: HistorySpec, layout: str) -> HistoryTarget:
@@ -216,17 +216,12 @@ def last_effective(spark: SparkSession, source_dir: str, object_name: str = "Ass
 
 def asset_history_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """History rules over the final asset version table at the last run's time."""
-    from tessera.operators.checks import HISTORY_SEVERITY as SEV
-    from tessera.operators.checks import history_counts
+    from tessera.operators import checks as Q
 
-    versions = master_versions(spark, source_dir)
-    at = last_effective(spark, source_dir)
-    frames = history_counts(versions, list(KEYS), at)
-    union = frames[0]
-    for f in frames[1:]:
-        union = union.unionByName(f)
-    sev = F.create_map(*[x for k, v in SEV.items() for x in (F.lit(k), F.lit(v))])
-    return union.select(
+    flags = Q.version_flags(master_versions(spark, source_dir), list(KEYS), last_effective(spark, source_dir), days=3)
+    counts = Q.as_pairs(flags.agg(*Q.history_aggregates(3))).select(F.col("name").alias("check_name"), F.col("value").alias("actual"))
+    sev = F.create_map(*[x for k, v in Q.HISTORY_SEVERITY.items() for x in (F.lit(k), F.lit(v))])
+    return counts.select(
         "check_name",
         F.lit(0).cast("long").alias("expected"),
         "actual",

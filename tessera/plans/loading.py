@@ -24,6 +24,7 @@ from tessera.operators.history import (
     RunContext,
     empty_versions,
     fingerprint,
+    repair_unknown_member,
     split_pair,
 )
 from tessera.sources.extracts import LoadRun
@@ -43,7 +44,8 @@ class HistoryTarget:
     layout: str = "single"
     history_severity: dict | None = None
     before_load: Callable[[LoadRun], None] | None = None
-    row_limit: int | None = None  # a batch with more rows is refused
+    row_limit: int | None = None  # an Initial or Full batch with more rows is refused
+    repairs: bool = False  # restore a lost or wrongly claimed Unknown row before each load
     rows_read: Callable[[LoadRun], int] | None = None  # for stages that drop extract rows
 
     @property
@@ -67,7 +69,8 @@ def read_state(wh: Warehouse, target: HistoryTarget, ctx: RunContext, data_schem
     if prev is None:
         return empty_versions(wh.spark, target.spec, data_schema, ctx)
     df = wh.read_commit(prev, target.name)
-    return df.drop("dw_table") if "dw_table" in df.columns else df
+    df = df.drop("dw_table") if "dw_table" in df.columns else df
+    return repair_unknown_member(df, target.spec) if target.repairs else df
 
 
 def write_state(wh: Warehouse, target: HistoryTarget, state: DataFrame, run_id: int) -> str:
@@ -204,11 +207,12 @@ def apply_run(wh: Warehouse, target: HistoryTarget, run: LoadRun, stop_before_co
     values = {k: int(v or 0) for k, v in {**profile_obs.get, **state_obs.get}.items()}
     profile = {k: values[k] for k in ("rows_read", "rows", "null_keys", "distinct_keys")}
     base["rows_read"] = target.rows_read(run) if target.rows_read else profile["rows_read"]
+    limits = (None, None) if target.row_limit is None else (target.row_limit, None) if ctx.full_like else (None, 0)
     if Q.batch_rejected(profile):
         before = Q.collect_counts(state_metrics(state, target, ctx, with_history=False, batch_keys=staged.select(*keys).distinct()))
-        checks = Q.batch_checks(profile, before["live_of_batch"], before["unknown_member"] if has_unknown else None, target.row_limit)
+        checks = Q.batch_checks(profile, before["live_of_batch"], before["unknown_member"] if has_unknown else None, *limits)
         return wh.log(**base, status="Failed", rows_written=0, sk_high=high, checks=checks, message="batch refused: NULL or duplicate keys")
-    checks = Q.batch_checks(profile, values["live_of_batch"], values["unknown_member"] if has_unknown else None, target.row_limit)
+    checks = Q.batch_checks(profile, values["live_of_batch"], values["unknown_member"] if has_unknown else None, *limits)
     checks += Q.history_checks_from(values, severity=target.history_severity)
     if stop_before_commit:
         raise Interrupted(f"stopped before committing run {run.run_id}")
