@@ -43,10 +43,6 @@ def canonical_sql(df: DataFrame, name: str, fraction: str = "SSS") -> str:
     return f"CAST({c} AS STRING)"
 
 
-def canonical_text(df: DataFrame, name: str) -> Column:
-    return F.expr(canonical_sql(df, name))
-
-
 def _hex40_sql(binary: str) -> str:
     return f"upper(substring(sha2({binary}, 256), 1, 40))"
 

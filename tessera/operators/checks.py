@@ -76,11 +76,6 @@ def profile_frame(staged: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def profile_batch(staged: DataFrame, keys: list[str]) -> dict:
-    row = profile_frame(staged, keys).first()
-    return {k: int(row[k] or 0) for k in ("rows_read", "rows", "null_keys", "distinct_keys")}
-
-
 def as_pairs(single_row: DataFrame) -> DataFrame:
     """A single-row frame of counts as ``(name, value)`` rows."""
     pairs = [x for c in single_row.columns for x in (F.lit(c), F.col(c).cast("long"))]

@@ -306,16 +306,11 @@ def numbered_key(sk_expr: str, fresh: str, order: list[str], after: int, buckets
     return f"CASE WHEN {fresh} THEN {int(after)} + ({rn} - 1) * {int(buckets)} + _bucket + 1 ELSE {sk_expr} END"
 
 
-def apply_changes(tagged: DataFrame, unknown: DataFrame, spec: HistorySpec, ctx: RunContext, sk_after: int, buckets: int) -> DataFrame:
+def apply_rows(tagged: DataFrame, spec: HistorySpec, ctx: RunContext, sk_after: int, buckets: int) -> DataFrame:
     """Every tagged row becomes one output row in a single projection: state
     rows are closed, deleted or kept; New and Update batch rows become open
-    versions with new surrogate keys; ``Same`` batch rows are dropped."""
-    out = apply_rows(tagged, spec, ctx, sk_after, buckets).drop("_bucket")
-    return unknown.select(*out.columns).unionByName(out)
-
-
-def apply_rows(tagged: DataFrame, spec: HistorySpec, ctx: RunContext, sk_after: int, buckets: int) -> DataFrame:
-    """``apply_changes`` without the Unknown row, keeping ``_bucket``."""
+    versions with new surrogate keys; ``Same`` batch rows are dropped. The
+    Unknown row is not among them; ``_bucket`` stays."""
     h = f"TIMESTAMP_NTZ '{ts_text(ctx.effective)}'"
     hm1 = f"({h} - INTERVAL 1 SECOND)"
     columns = version_schema(spec, tagged.select(*spec.data_columns).schema).fieldNames()
@@ -348,24 +343,6 @@ def _sql_text(value) -> str:
     return "'" + str(value).replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
-def load_versions(
-    versions: DataFrame, batch: DataFrame, spec: HistorySpec, ctx: RunContext, sk_after: int, buckets: int
-) -> DataFrame:
-    """The next state of a version table after loading ``batch``.
-
-    ``batch`` holds distinct rows with unique, non-NULL keys and ``dw_hash``.    """
-    rewound = rewind_versions(versions, ctx.effective)
-    if spec.unknown and not spec.sk_from_source:
-        unknown = rewound.filter(F.col(spec.sk) == -1)
-        rest = rewound.filter(F.col(spec.sk) != -1)
-    else:
-        unknown = rewound.limit(0)
-        rest = rewound
-    full = ctx.full_like or spec.always_full
-    tagged = tag_changes(rest, batch, spec, full, buckets)
-    return apply_changes(tagged, unknown, spec, ctx, sk_after, buckets)
-
-
 def snapshot_as_of(versions: DataFrame, at) -> DataFrame:
     """Versions valid at ``at`` whatever their deleted flag, which only tells
     how a version later ended."""

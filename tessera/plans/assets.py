@@ -402,11 +402,6 @@ def asset_replay_backdated(spark: SparkSession, source_dir: str) -> DataFrame:
     return wh.read_commit(row, target.name).select(*MASTER_COLUMNS)
 
 
-def superseded_runs(runs, run) -> list[int]:
-    """Runs executed before ``run`` whose versions its rewind discards."""
-    return [p.run_id for p in runs if p.run_id < run.run_id and p.effective_at >= run.effective_at]
-
-
 def asset_history_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resume the asset loads after a stop inside a run.
 

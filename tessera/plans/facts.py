@@ -9,6 +9,7 @@ committed like the history loads.
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,7 +20,7 @@ from tessera.functions.hashing import row_hash
 from tessera.operators import checks as Q
 from tessera.operators.fact import fact_change_set, merge_fact
 from tessera.operators.history import RunContext
-from tessera.plans.loading import Interrupted, _buckets
+from tessera.plans.loading import Interrupted, _buckets, accepted, attempt
 from tessera.sources.extracts import LoadRun, read_extract_run, read_table, require_schema, schedule
 from tessera.sources.warehouse import LoadFailed, Warehouse
 
@@ -73,11 +74,20 @@ def fact_state(wh: Warehouse, before_run: int | None = None, target: str = FACT)
     return wh.read_commit(prev, target) if prev is not None else _empty_fact(wh.spark)
 
 
-def apply_fact_run(wh: Warehouse, extract: DataFrame, run: LoadRun, stop_before_commit: bool = False, target: str = FACT):
+def apply_fact_run(
+    wh: Warehouse,
+    extract: DataFrame,
+    run: LoadRun,
+    stop_before_commit: bool = False,
+    target: str = FACT,
+    derive: Callable[[DataFrame, DataFrame], dict[str, DataFrame]] | None = None,
+):
     """Merge one run into the fact, check it and commit; returns the audit row.
 
     The batch profile and the counts of the new fact are observed while it is
-    written, so each run is one job.
+    written, so each run is one job. ``derive`` makes further tables from the
+    fact before and after the run, which are published in the same commit. A
+    refused run is recorded and raises ``LoadFailed``.
     """
     import uuid
 
@@ -132,12 +142,15 @@ def apply_fact_run(wh: Warehouse, extract: DataFrame, run: LoadRun, stop_before_
         keys = staged.select(*KEY).filter(F.col("reading_id").isNotNull()).distinct()
         before = state.filter(~F.col("dw_is_deleted")).join(keys, KEY, "left_semi").count()
         checks = Q.batch_checks(prof, before, None)
-        return wh.log(**base, status="Failed", rows_written=0, sk_high=high, checks=checks, message="batch refused: NULL or duplicate keys")
+        return accepted(wh.log(**base, status="Failed", rows_written=0, sk_high=high, checks=checks, message="batch refused: NULL or duplicate keys"))
     checks = Q.batch_checks(prof, values["live_of_batch"], None)
     if stop_before_commit:
         raise Interrupted(f"stopped before committing run {run.run_id}")
     failed = Q.failed_fatal(checks)
-    return wh.log(
+    tables = {target: path}
+    if derive is not None and not failed:
+        tables |= {name: wh.write(df, name, run.run_id) for name, df in derive(state, wh.spark.read.parquet(path)).items()}
+    row = wh.log(
         **base,
         status="Failed" if failed else "Succeeded",
         rows_written=0 if failed else values["live_of_batch"],
@@ -147,10 +160,11 @@ def apply_fact_run(wh: Warehouse, extract: DataFrame, run: LoadRun, stop_before_
         deleted=values["deleted"],
         sk_high=max(high, values["sk_high"]),
         state_rows=values["state_rows"],
-        tables={target: path},
+        tables=tables,
         checks=checks,
         message="; ".join(c["check_name"] for c in failed) or None,
     )
+    return accepted(row)
 
 
 def load_fact(spark: SparkSession, source_dir: str, runs=None, until_run: int | None = None) -> Warehouse:
@@ -164,7 +178,7 @@ def load_fact(spark: SparkSession, source_dir: str, runs=None, until_run: int |
             break
         if last is not None and run.run_id <= last:
             continue
-        apply_fact_run(wh, extract, run)
+        attempt(apply_fact_run, wh, extract, run)
     return wh
 
 

@@ -28,7 +28,7 @@ from tessera.operators.history import (
     split_pair,
 )
 from tessera.sources.extracts import LoadRun
-from tessera.sources.warehouse import Warehouse
+from tessera.sources.warehouse import LoadFailed, Warehouse
 
 
 class Interrupted(RuntimeError):
@@ -82,13 +82,6 @@ def write_state(wh: Warehouse, target: HistoryTarget, state: DataFrame, run_id:
     return path
 
 
-def live_rows(state: DataFrame, spec: HistorySpec) -> DataFrame:
-    live = state.filter((F.col("dw_end_date") == ts_lit(END_OF_TIME)) & ~F.col("dw_is_deleted"))
-    if spec.unknown and not spec.sk_from_source:
-        live = live.filter(F.col(spec.sk) != -1)
-    return live
-
-
 def state_metrics(state: DataFrame, target: HistoryTarget, ctx: RunContext, with_history: bool, batch_keys: DataFrame | None = None) -> DataFrame:
     """Checks and counts of a state as one row (one scan, one shuffle).
 
@@ -176,13 +169,30 @@ def merge_checked(state: DataFrame, staged: DataFrame, target: HistoryTarget, ct
     return rows.drop(*Q.FLAG_COLUMNS), profile, written
 
 
+def accepted(row):
+    """The audit row of a load that was published; a refused load raises ``LoadFailed``."""
+    if row.status == "Failed":
+        raise LoadFailed(f"{row.target}, run {row.run_id}: {row.message}", row.checks, row)
+    return row
+
+
+def attempt(load: Callable, *args, **kw):
+    """One load of a sequence: its audit row, also when it was refused, so that the next one can follow."""
+    try:
+        return load(*args, **kw)
+    except LoadFailed as refused:
+        if refused.row is None:
+            raise
+        return refused.row
+
+
 def apply_run(wh: Warehouse, target: HistoryTarget, run: LoadRun, stop_before_commit: bool = False):
     """Apply one run; returns its audit row.
 
     One job merges the batch, writes the next state to a fresh folder and
     observes the batch profile and the checks. A batch with a NULL key part or
-    a key on two different rows is refused and, like a failed fatal check,
-    leaves the previous state published.
+    a key on two different rows is refused. Like a failed fatal check, that is
+    recorded, raises ``LoadFailed`` and leaves the previous state published.
     """
     spec = target.spec
     ctx = context(run, spec)
@@ -211,7 +221,7 @@ def apply_run(wh: Warehouse, target: HistoryTarget, run: LoadRun, stop_before_co
     if Q.batch_rejected(profile):
         before = Q.collect_counts(state_metrics(state, target, ctx, with_history=False, batch_keys=staged.select(*keys).distinct()))
         checks = Q.batch_checks(profile, before["live_of_batch"], before["unknown_member"] if has_unknown else None, *limits)
-        return wh.log(**base, status="Failed", rows_written=0, sk_high=high, checks=checks, message="batch refused: NULL or duplicate keys")
+        return accepted(wh.log(**base, status="Failed", rows_written=0, sk_high=high, checks=checks, message="batch refused: NULL or duplicate keys"))
     checks = Q.batch_checks(profile, values["live_of_batch"], values["unknown_member"] if has_unknown else None, *limits)
     checks += Q.history_checks_from(values, severity=target.history_severity)
     if stop_before_commit:
@@ -221,7 +231,7 @@ def apply_run(wh: Warehouse, target: HistoryTarget, run: LoadRun, stop_before_co
     message = "; ".join(f"{c['check_name']} expected {c['expected']} got {c['actual']}" for c in failed) or None
     if not failed:
         message = rewind_note(wh, target.name, run.run_id, ctx.effective)
-    return wh.log(
+    row = wh.log(
         **base,
         status=status,
         rows_written=values["live_of_batch"] if not failed else 0,
@@ -235,6 +245,7 @@ def apply_run(wh: Warehouse, target: HistoryTarget, run: LoadRun, stop_before_co
         checks=checks,
         message=message,
     )
+    return accepted(row)
 
 
 def rewind_note(wh: Warehouse, name: str, run_id: int, effective: _dt.datetime) -> str | None:
@@ -249,7 +260,7 @@ def rewind_note(wh: Warehouse, name: str, run_id: int, effective: _dt.datetime)
 
 
 def load_runs(wh: Warehouse, target: HistoryTarget, runs: Iterable[LoadRun], until_run: int | None = None, stop_before: int | None = None) -> None:
-    """Apply runs in order, resuming after the last one in the audit.
+    """Apply runs in order, resuming after the last one in the audit. A refused run does not stop those after it.
 
     A run older than the last processed one is never re-applied: applying it
     again would rewind the history to its time.
@@ -261,7 +272,7 @@ def load_runs(wh: Warehouse, target: HistoryTarget, runs: Iterable[LoadRun], unt
             break
         if last is not None and run.run_id <= last:
             continue
-        apply_run(wh, target, run, stop_before_commit=(run.run_id == stop_before))
+        attempt(apply_run, wh, target, run, stop_before_commit=(run.run_id == stop_before))
 
 
 def ensure_loaded(spark, source_dir: str, target: HistoryTarget, object_name: str, **kw) -> Warehouse:

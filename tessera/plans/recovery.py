@@ -13,7 +13,7 @@ from pyspark.sql import types as T
 from tessera.operators import checks as Q
 from tessera.operators.history import claims_unknown, repair_unknown_member
 from tessera.plans import assets
-from tessera.plans.loading import apply_run
+from tessera.plans.loading import apply_run, attempt
 from tessera.sources.extracts import require_schema, schedule
 from tessera.sources.warehouse import LoadFailed, Warehouse
 
@@ -29,10 +29,10 @@ def asset_correction_recovery(spark: SparkSession, source_dir: str) -> DataFrame
     target = replace(base, spec=replace(base.spec, target="asset_correction_recovery"))
     done, applied = iter(wh.audit_rows(target.name)), []
     for run in schedule(spark, source_dir, "Asset"):
-        row = next(done, None) or apply_run(wh, target, run)
+        row = next(done, None) or attempt(apply_run, wh, target, run)
         if row.status == "Succeeded":  # a refused run discards nothing
             for lost in sorted((r for r in applied if r.effective_at > run.effective_at), key=lambda r: (r.effective_at, r.run_id)):
-                next(done, None) or apply_run(wh, target, lost)
+                next(done, None) or attempt(apply_run, wh, target, lost)
         applied.append(run)
     return wh.read(target.name).select(*assets.MASTER_COLUMNS)
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.operators.keys import REGISTRY_SCHEMA, new_master_keys, preset_rows
+from tessera.operators.keys import REGISTRY_KEY, REGISTRY_SCHEMA, new_master_keys, preset_rows
 from tessera.sources.warehouse import Warehouse
 
 REGISTRY = "mk_registry"
@@ -16,22 +16,25 @@ def registry(wh: Warehouse) -> DataFrame:
 
 
 def allocate(wh: Warehouse, presets: DataFrame, keys: DataFrame, domain: str, run_id: int | None = None) -> None:
-    """Seed the domain's presets once, then append MKs for unseen keys.
+    """Append the domain's presets and the ``keys`` that the registry lacks, in one write.
 
-    The registry is written before the load that needs it, so keys allocated
-    for a load that later fails are kept.
+    Presets may be added at any time. One for a key that is already allocated changes nothing; one whose
+    master key was allocated to another key raises, as the two would become one thing. New master keys lie
+    above all presets, also those of other domains. The registry is written before the load that needs it,
+    so keys allocated for a load that later fails are kept.
     """
-    reg = registry(wh)
-    stats = reg.agg(
-        F.count_if((F.col("domain_code") == domain) & F.col("preset")).alias("presets"),
-        F.max("master_key").alias("high"),
-    ).first()
-    after = stats.high or 0
-    if not stats.presets:
-        seeded = preset_rows(presets, domain)
-        wh.append(seeded.coalesce(1), REGISTRY)
-        reg = registry(wh)
-        after = max(after, seeded.agg(F.max("master_key")).first()[0] or 0)
+    known = registry(wh)
+    seeded = preset_rows(presets, domain).join(known.select(*REGISTRY_KEY), REGISTRY_KEY, "left_anti").select(*known.columns)
+    no, yes = F.lit(False), F.lit(True)
+    used = (
+        known.select("master_key", (~F.col("preset")).alias("allocated"), no.alias("coming"))
+        .unionAll(seeded.select("master_key", no, yes))
+        .unionAll(presets.select(F.col("master_key").cast("long"), no, no))
+    )
+    per_key = used.groupBy("master_key").agg((F.max("allocated") & F.max("coming")).alias("clash"))
+    stats = per_key.agg(F.max("master_key").alias("high"), F.count_if("clash").alias("clashes")).first()
+    if stats.clashes:
+        raise ValueError(f"{stats.clashes} preset master keys of {domain} are already allocated to other business keys")
     buckets = max(1, int(wh.spark.conf.get("spark.sql.shuffle.partitions", "200")))
-    fresh = new_master_keys(reg, keys, domain, int(after), buckets, run_id)
-    wh.append(fresh, REGISTRY)
+    fresh = new_master_keys(known.unionAll(seeded), keys, domain, int(stats.high or 0), buckets, run_id)
+    wh.append(seeded.unionAll(fresh), REGISTRY)

@@ -93,11 +93,12 @@ def _fingerprint(source_dir: str) -> str:
 
 
 class LoadFailed(RuntimeError):
-    """A fatal check failed; nothing was published."""
+    """A fatal check failed; nothing was published. ``row`` is the load's audit row, if it has one."""
 
-    def __init__(self, message: str, checks: list[dict] | None = None):
+    def __init__(self, message: str, checks: list[dict] | None = None, row: Row | None = None):
         super().__init__(message)
         self.checks = checks or []
+        self.row = row
 
 
 _SHARED: dict[tuple[int, str], "Warehouse"] = {}
@@ -239,17 +240,4 @@ def _json_default(value):
     raise TypeError(type(value))
 
 
-def checks_frame(spark: SparkSession, checks: list[dict]) -> DataFrame:
-    return spark.createDataFrame([tuple(c[f.name] for f in CHECK_TYPE.fields) for c in checks], CHECK_TYPE)
-
-
-def filled_checks(checks) -> list[dict]:
-    return [c.asDict() if isinstance(c, Row) else dict(c) for c in (checks or [])]
-
-
-__all__ = ["AUDIT_SCHEMA", "CHECK_TYPE", "LoadFailed", "Warehouse", "checks_frame", "filled_checks", "work_root"]
-
-
-def empty_like(spark: SparkSession, schema: T.StructType) -> DataFrame:
-    return spark.createDataFrame([], schema)
-
+__all__ = ["AUDIT_SCHEMA", "CHECK_TYPE", "LoadFailed", "Warehouse", "work_root"]

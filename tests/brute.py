@@ -69,7 +69,7 @@ def scd2(runs, batches, key_of, attrs_of, initial_backdate=True, day_grain=False
                 o.update(end=h - SECOND, current=False)
             ver = last.get(k, 0) + 1
             start = INITIAL if (run["mode"] == "Initial" and ver == 1 and initial_backdate) else h
-            versions.append(dict(key=k, attrs=a, version=ver, start=start, end=END, current=True, deleted=False))
+            versions.append(dict(key=k, attrs=a, version=ver, start=start, end=END, current=True, deleted=False, run=run["run_id"]))
         if run["mode"] in ("Initial", "Full"):
             for k, o in open_.items():
                 if k not in batch:

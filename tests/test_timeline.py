@@ -4,7 +4,8 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tessera.operators.history import HistorySpec, RunContext, empty_versions, fingerprint, load_versions, rewind_versions, snapshot_as_of
+from tessera.operators.history import HistorySpec, RunContext, empty_versions, rewind_versions, snapshot_as_of
+from tessera.plans.loading import HistoryTarget, merge_checked
 
 SPEC = HistorySpec("t", "sk", ("id",), ("name",))
 END = dt.datetime(9999, 12, 31)
@@ -16,8 +17,9 @@ def ctx(day, mode):
 
 
 def load(spark, state, rows, c, after):
-    batch = fingerprint(spark.createDataFrame(rows, "id int, name string"), SPEC)
-    return spark.createDataFrame(load_versions(state, batch, SPEC, c, after, 4).collect(), state.schema)
+    batch = spark.createDataFrame(rows, "id int, name string")
+    merged, _, _ = merge_checked(state, batch, HistoryTarget(SPEC, None), c, after, 4)
+    return spark.createDataFrame(merged.select(state.columns).collect(), state.schema)
 
 
 def rows_of(df):
