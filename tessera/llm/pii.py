@@ -19,8 +19,19 @@ PATTERNS = {
     "secret": r"(?<![0-9A-Za-z])(?:[0-9a-f]{24,64}|[0-9A-F]{24,64})(?![0-9A-Za-z])",
     "address": r"(?<![0-9.])(?:(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])\.){3}(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])(?!\.?[0-9])",
     "date": r"(?<![0-9./-])(?:(?:19|20)[0-9]{2}-[01][0-9]-[0-3][0-9]|[0-3][0-9]\.[01][0-9]\.(?:19|20)[0-9]{2}|[01][0-9]/[0-3][0-9]/(?:19|20)[0-9]{2})(?![0-9./-]?[0-9])",
-    "phone": r"(?<![0-9])\+[0-9]{1,3} ?\(?[0-9]{2,4}\)?(?:[ -]?[0-9]{2,4}){2,4}(?![0-9])",
-    "card": r"(?<![0-9])[0-9](?:[ -]?[0-9]){12,18}(?![0-9])",
+}
+#: What ends a phone or card number that stands before it.
+OTHER = "|".join(PATTERNS.values())
+#: What ends a phone number: also the start of a time, fraction or short date, and a grouped card number.
+SHORT = rf"{OTHER}|[0-9]{{1,2}}[.,:/][0-9]"
+GROUPED_CARD = r"(?:[0-9]{4}(?: [0-9]{4}){3}|[0-9]{4}(?:-[0-9]{4}){3})(?![0-9]|[ -][0-9]{4}(?![0-9]))|[0-9]{4}[ -][0-9]{6}[ -][0-9]{5}(?![0-9])"
+#: Country codes whose phone numbers have a fixed number of further digits.
+PHONE_DIGITS = {10: "1|7|20|30|44|52|57|58|63|90|91|92", 9: "27|31|33|34|40|41|48|51|56|61|66|84|351|380|420", 8: "45|47|65|852"}
+PHONE_LENGTHS = "|".join(rf"(?:{codes})(?:(?:[ -](?!{SHORT}))?\(?[0-9]\)?){{{n}}}(?![0-9])" for n, codes in PHONE_DIGITS.items())
+PATTERNS |= {
+    "phone": rf"(?<![0-9])\+(?:{PHONE_LENGTHS}|[0-9]{{1,3}} ?\(?[0-9]{{2,4}}\)?(?:(?:[ -](?!{SHORT}|{GROUPED_CARD}))?[0-9]{{2,4}}){{2,4}}(?![0-9]))",
+    # all neighbouring groups of digits, among which card numbers are then looked for
+    "card": rf"(?<![0-9])(?=[0-9](?:[ -]?[0-9]){{12}})[0-9]++(?:[ -](?!{OTHER})[0-9]++)*+",
 }
 ANY = "|".join(PATTERNS.values())
 #: Formats of dates, as written in the patterns above.
@@ -81,6 +92,41 @@ def refill(shape: Column, digits: Column) -> Column:
     return state["out"]
 
 
+def new_cards(value: Column, key: str) -> Column:
+    """Replace the card numbers in a row of digit groups; all other groups stay.
+
+    Every run of whole groups with 13 to 19 digits and a right check digit is a candidate. Where some overlap, an
+    undivided number goes first, then one with a single kind of separator, then the length nearest to 16 digits.
+    """
+
+    def candidates(groups: Column, signs: Column) -> Column:
+        def run(i: Column, j: Column) -> Column:
+            digits = F.array_join(F.slice(groups, i + 1, j - i + 1), "")
+            mixed = F.size(F.array_distinct(F.slice(signs, i + 1, j - i))) > 1
+            return F.struct((j > i).alias("divided"), mixed.alias("mixed"), F.abs(F.length(digits) - 16).alias("off"), i.alias("i"), j.alias("j"), digits.alias("digits"))
+
+        last = F.size(groups) - 1
+        runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.filter(F.transform(F.sequence(i, F.least(i + 18, last)), lambda j: run(i, j)), lambda c: valid_card(c["digits"])))
+        return F.array_sort(F.flatten(runs))
+
+    def chosen(found: Column) -> Column:
+        apart = lambda taken, c: ~F.exists(taken, lambda t: (t["i"] <= c["j"]) & (t["j"] >= c["i"]))
+        taken = F.aggregate(found, F.slice(found, 1, 0), lambda taken, c: F.when(apart(taken, c), F.concat(taken, F.array(c))).otherwise(taken))
+        return F.array_sort(F.transform(taken, lambda c: F.struct(c["i"].alias("i"), c["j"].alias("j"), c["digits"].alias("digits"))))
+
+    def replaced(groups: Column, cards: Column) -> Column:
+        def add(state: Column, c: Column) -> Column:
+            start = F.length(F.array_join(F.slice(groups, F.lit(1), c["i"]), " ")) + F.when(c["i"] > 0, 2).otherwise(1)
+            size = F.length(c["digits"]) + c["j"] - c["i"]
+            new = refill(F.substring(value, start, size), new_card(c["digits"], key))
+            return F.struct(F.concat(state["out"], F.substring(value, state["at"], start - state["at"]), new).alias("out"), (start + size).alias("at"))
+
+        return F.aggregate(cards, F.struct(F.lit("").alias("out"), F.lit(1).alias("at")), add, lambda s: F.concat(s["out"], F.substring(value, s["at"], F.length(value))))
+
+    parts = F.struct(F.split(value, "[ -]").alias("groups"), F.regexp_extract_all(value, F.lit("[ -]"), F.lit(0)).alias("signs"))
+    return F.transform(F.array(parts), lambda p: F.transform(F.array(chosen(candidates(p["groups"], p["signs"]))), lambda cards: replaced(p["groups"], cards))[0])[0]
+
+
 def new_date(value: Column, pattern: str, key: str) -> Column:
     """Another date from 1900 to 2099 in the same format; what is no date stays."""
     day = F.datediff(F.try_to_timestamp(value, F.lit(pattern)).cast("date"), F.lit(FIRST_DAY).cast("date"))
@@ -112,8 +158,9 @@ def pseudonym(value: Column, key: str) -> Column:
         .when(matches("address"), new_address(value, key))
         .when(matches("date"), dates)
         .when(value.startswith("+"), F.concat(code, refill(F.substring(value, F.length(code) + 1, F.length(value)), permuted_digits(F.substring(digits, F.length(code), F.length(digits)), key, "phone"))))
-        .when(valid_card(digits) & matches("card"), refill(value, new_card(digits, key)))
-        .when(matches("secret") & value.rlike("[A-Fa-f]"), F.when(value.rlike("[a-f]"), secret).otherwise(F.upper(secret)))
+        .when(value.rlike("[a-f]"), secret)
+        .when(value.rlike("[A-F]"), F.upper(secret))
+        .when(F.length(digits) >= 13, new_cards(value, key))
         .otherwise(value)
     )
 
@@ -122,7 +169,7 @@ def pseudonymize(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     """Replace personal data in the column ``text``; all other columns and texts without any stay as they are.
 
     Emails, IPv4 addresses, dates, international phone numbers, card numbers with a right check digit and long
-    hexadecimal secrets are replaced. The same ``key`` gives the same pseudonym for the same value anywhere. A null
+    hexadecimal secrets are replaced, also next to other numbers. The same ``key`` gives the same pseudonym for the same value anywhere. A null
     text stays null.
     """
     found = F.regexp_extract_all(F.col(text), F.lit(ANY), F.lit(0))

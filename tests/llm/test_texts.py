@@ -163,6 +163,21 @@ def test_pseudonyms_keep_format_and_links(spark):
     assert "a.b@mail" not in out[1] and "2024-02-29" not in out[1] and "555-7713" not in out[1] and "10.20.30.40" not in out[1]
 
 
+def test_neighbouring_numbers_are_replaced_whole(spark):
+    # card, phone and other numbers invented for the test
+    cards = ["4539578763621486", "4539 5787 6362 1486", "4539-5787-6362-1486", "378282246310005", "3782 822463 10005"]
+    phones = ["+1 (017) 555-7713", "+33 1 23 45 67 89", "+49 30 1234-5678"]
+    others = ["a.b@mail.example.com", "12ab@mail.example.com", "2024-02-29", "31.12.1999", "10.20.30.40", "0123456789abcdef01234567"]
+    plain = ["12/27", "5", "10:30", "word"]
+    values = cards + phones + others + plain
+    alone = {r.text: r.new for r in pii.pseudonymize(spark.createDataFrame([(v, v) for v in values], "text string, new string"), "key", "new").collect()}
+    assert all((alone[v] == v) == (v in plain) for v in values)
+    pairs = [(a, b) for a in values for b in values if not (a == phones[2] and b == "5")]
+    made = [(f"{a} {b}", f"{alone[a]} {alone[b]}") for a, b in pairs] + [(f"{c} 123", f"{alone[c]} 123") for c in cards] + [(f"{phones[0]} 999", f"{alone[phones[0]]} 999")]
+    wrong = [(r.text, r.want, r.new) for r in pii.pseudonymize(spark.createDataFrame([(t, w, t) for t, w in made], "text string, want string, new string"), "key", "new").collect() if r.new != r.want]
+    assert not wrong
+
+
 def test_pseudonyms_of_dates_are_a_permutation(spark):
     days = spark.range(73049).selectExpr("date_format(date_add(DATE'1900-01-01', CAST(id AS INT)), 'yyyy-MM-dd') AS d")
     moved = days.select(pii.new_date(days["d"], "yyyy-MM-dd", "key").alias("d"))
