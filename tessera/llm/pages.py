@@ -2,7 +2,9 @@
 
 Every node gets a density: its characters per tag, lowered the more of them are link text. The node whose
 children have the largest sum of densities holds the article. From there up to the body, neighbouring
-subtrees that are at least as dense as the sparsest node on that path belong to it too.
+subtrees that are at least as dense as the sparsest node on that path belong to it too. ``<article>`` and
+``<main>`` are only a hint: they and their parts need half of that density, and their headings and parts without links
+none. Sparse lists of links are left out everywhere.
 """
 
 from __future__ import annotations
@@ -33,6 +35,7 @@ EMPTY = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "me
 #: What an opening tag closes, and where the search for it ends.
 ENDS = {"li": ({"li"}, {"ul", "ol", "menu"}), "dt": ({"dt", "dd"}, {"dl"}), "dd": ({"dt", "dd"}, {"dl"}), "tr": ({"tr"}, {"table"}), "td": ({"td", "th"}, {"tr", "table"}), "th": ({"td", "th"}, {"tr", "table"})}
 IN_PARAGRAPH = INLINE | {"p"}
+MARKED, HEADINGS = {"article", "main"}, {"h1", "h2", "h3", "h4", "h5", "h6"}
 
 
 class Node:
@@ -114,7 +117,7 @@ def parse(page: str) -> Node:
             if name not in EMPTY:
                 open_.append((name, node))
             continue
-        child = Node(name, node, side and name not in ("article", "main"))
+        child = Node(name, node, side and name not in MARKED)
         node.children.append(child)
         node.items.append(child)
         if name not in EMPTY and not attributes.endswith("/"):
@@ -140,9 +143,6 @@ def article(page: str) -> str:
         if node.parent:
             for part in ("chars", "link_chars", "link_tags", "tags"):
                 setattr(node.parent, part, getattr(node.parent, part) + getattr(node, part))
-    if marked := [n for n in nodes if n.name in ("article", "main") and n.chars]:
-        root = max(marked, key=lambda n: n.chars)
-        nodes = nodes_of(root)
     share = root.link_chars / max(root.chars, 1)
 
     def density(node: Node) -> float:
@@ -156,7 +156,16 @@ def article(page: str) -> str:
     while path[-1] is not root:
         path.append(path[-1].parent)
     least = min(dense[id(n)] for n in path)
-    on_path = {id(n) for n in path[1:]}
+    on_path, above = {id(n) for n in path}, {id(n) for n in path[1:]}
+
+    def belongs(node: Node, parent: Node) -> bool:
+        if id(node) in on_path or node.side:
+            return True
+        if node.link_tags > 1 and 3 * node.link_chars > 2 * node.chars and dense[id(node)] < least:
+            return False
+        hint = parent.name in MARKED
+        return id(parent) not in above or (hint and (node.name in HEADINGS or not node.link_tags)) or dense[id(node)] >= least / (2 if hint or node.name in MARKED else 1)
+
     blocks, now = [], []
     todo: list[str | Node | None] = [root]
     while todo:  # page order, without recursion, as pages can be nested very deeply
@@ -168,10 +177,7 @@ def article(page: str) -> str:
         now = []
         if item is None or item.side:
             continue
-        inner = item.items
-        if id(item) in on_path and root.name == "body":
-            inner = [x for x in inner if not isinstance(x, Node) or x in path or dense.get(id(x), 0) >= least]
-        todo += [None, *reversed(inner)]
+        todo += [None, *reversed([x for x in item.items if not isinstance(x, Node) or belongs(x, item)])]
     return " ".join(" ".join([*blocks, *now]).split())
 
 

@@ -1,5 +1,7 @@
 """Page texts and vector links on rows that the tests build."""
 
+import re
+
 import numpy as np
 
 from tessera.llm import pages, vectors
@@ -17,6 +19,18 @@ def test_article_text():
     assert len(pages.article("<div>" * 5000 + "deep text")) == 9
 
 
+def test_story_is_found_by_density():
+    part = lambda n, times=4: f"<p>Part{n} {'some words of the story, which goes on for a while. ' * times}</p>"
+    cards = "".join(f'<article><h3><a href="/{i}">Card{i}</a></h3><p>Short teaser.</p></article>' for i in range(8))
+    links = "<ul>" + "".join(f'<li><a href="/{i}">Link{i} elsewhere</a></li>' for i in range(6)) + "</ul>"
+    story = ["Head1", "Part1", "Part2", "Part3"]
+    found = lambda body: re.findall(r"(?:Head|Part|Card|Link)\d", pages.article(f"<body>{body}</body>"))
+    assert found(f"<div>{cards}</div><div><h1>Head1</h1>{part(1)}{part(2)}{part(3)}</div>") == story
+    assert found(f"<article><h2>Head1</h2>{part(1)}</article><article>{part(2, 2)}</article><article>{part(3)}</article>{links}") == story
+    assert found(f"<main><h1>Head1</h1><div>{part(1)}{links}{part(2)}</div><div>{part(3, 1)}</div>{links}</main>") == story
+    assert found(f"<div>{links}</div><div><h1>Head1</h1>{part(1)}{part(2)}{part(3, 1)}</div>") == story
+
+
 def test_pages_keep_other_columns(spark):
     rows = spark.createDataFrame([(1, PAGE, "old"), (2, None, None), (2, None, None)], "page_id long, html string, text string")
     assert sorted((r.page_id, r.text) for r in pages.extract_text(rows).collect()) == [(1, f"Headline {TEXT}"), (2, ""), (2, "")]
