@@ -1,8 +1,8 @@
 """Quality rules: two fixed limits, then robust multivariate outliers within each language and source.
 
-Location and covariance of a group's statistic vectors come from the half or more of its documents that lie
-closest together (minimum covariance determinant, found by concentration steps), so that junk doesn't widen
-the limits it is judged by. Everything is built from DataFrame functions.
+Location and covariance of a group's statistic vectors come from the half of its documents that lies closest
+together (minimum covariance determinant, found by concentration steps), so that junk doesn't widen the limits it
+is judged by while it is less than half of the group. Everything is built from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -17,10 +17,15 @@ from tessera.llm.shared import stored
 SPACE = r"[\x20\x09-\x0D]+"
 #: Fewest words, and the largest share (in percent) of words in repeated windows.
 LEAST_WORDS, MOST_REPEATED = 50, 50
-#: Share of a group that the estimates rest on, and the number of concentration steps.
-CORE, STEPS = 0.75, 3
-#: Squared Mahalanobis distance from which a document is an outlier.
-LIMIT = 45.0
+#: Share of a group that the estimates rest on, and what makes the covariance of that core of a normal distribution
+#: in five dimensions the one of the whole: CORE / P(chi-square with 7 degrees < median of that with 5).
+CORE, CONSISTENCY = 0.5, 1.9122
+#: The core is stable when no group's volume (as a logarithm) changes by more than this. Volumes only shrink, so that
+#: the most steps are hardly ever needed.
+STABLE, MOST_STEPS = 0.01, 30
+#: Squared Mahalanobis distance from which a document is an outlier: the 99.999 percent quantile of the chi-square
+#: distribution with five degrees of freedom. The statistics have longer tails than normal ones.
+LIMIT = 30.856
 #: Transformed statistics, each with the least standard deviation that it is given.
 STATISTICS = {
     "log_words": ("ln(n_words)", 0.5),
@@ -66,10 +71,11 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 def moments(rows: DataFrame) -> DataFrame:
     """Mean ``m_i`` of each statistic and the Cholesky factor ``l_i_j`` of their covariance, by group."""
     d = range(len(NAMES))
+    spread = lambda i, j: CONSISTENCY * F.covar_pop(NAMES[i], NAMES[j])
     sums = rows.groupBy("lang", "source").agg(
         *(F.avg(NAMES[i]).alias(f"m_{i}") for i in d),
-        *(F.covar_pop(NAMES[i], NAMES[j]).alias(f"c_{i}_{j}") for i in d for j in d if j < i),
-        *(F.greatest(F.var_pop(NAMES[i]), F.lit(STATISTICS[NAMES[i]][1] ** 2)).alias(f"c_{i}_{i}") for i in d),
+        *(spread(i, j).alias(f"c_{i}_{j}") for i in d for j in d if j < i),
+        *(F.greatest(spread(i, i), F.lit(STATISTICS[NAMES[i]][1] ** 2)).alias(f"c_{i}_{i}") for i in d),
     )
     for j in d:
         for i in range(j, len(NAMES)):
@@ -89,16 +95,20 @@ def distances(rows: DataFrame, group: DataFrame) -> DataFrame:
 
 
 def robust_groups(rows: DataFrame) -> DataFrame:
-    """Centre and Cholesky factor of each group's core: starts at the medians and narrows the core step by step."""
+    """Centre and Cholesky factor of each group's core: starts at the medians and narrows the core until it is stable."""
     d = range(len(NAMES))
     zero = lambda i, j: F.lit(STATISTICS[NAMES[i]][1] if i == j else 0.0).alias(f"l_{i}_{j}")
     group = rows.groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source")).agg(*(F.percentile_approx(n, 0.5, 1000).alias(f"m_{i}") for i, n in enumerate(NAMES)))
     group = group.select("*", *(zero(i, j) for i in d for j in d if j <= i))
-    for _ in range(STEPS):
+    volume = reduce(lambda a, b: a + b, (F.log(f"l_{i}_{i}") for i in d))
+    for _ in range(MOST_STEPS):
         far = stored(distances(rows, group))
         edge = far.groupBy(F.col("lang").alias("_lang"), F.col("source").alias("_source")).agg(F.percentile_approx("distance", CORE, 1000).alias("edge"))
         core = far.join(edge, F.col("lang").eqNullSafe(F.col("_lang")) & F.col("source").eqNullSafe(F.col("_source"))).where("distance <= edge")
-        group = stored(moments(core))
+        before, group = group.select(F.struct("_lang", "_source").alias("g"), volume.alias("before")), stored(moments(core))
+        after = group.select(F.struct("_lang", "_source").alias("h"), volume.alias("after"))
+        if after.join(before, F.col("g").eqNullSafe(F.col("h"))).where(F.abs(F.col("after") - F.col("before")) > STABLE).isEmpty():
+            break
     return group
 
 

@@ -141,12 +141,14 @@ def test_rule_counts_equal_brute_force(docs, texts):
         assert not (r.base_failed and r.kept)
 
 
-def test_junk_among_clean_texts_is_an_outlier(spark):
+@pytest.mark.parametrize("bad", [5, 40])
+def test_junk_among_clean_texts_is_an_outlier(spark, bad):
+    # all texts are invented for the test
     rng = random.Random(1)
     clean = [" ".join(rng.choice(["the", "of", "house", "river", "and", "stone", "walks", "under"]) + str(rng.randrange(50)) for _ in range(200)) for _ in range(60)]
-    junk = [" ".join(w + "###" for w in t.split()) for t in clean[:5]]
+    junk = [" ".join(w + "###" for w in t.split()) for t in clean[:bad]]
     rows = spark.createDataFrame([(i, t, "en", "s") for i, t in enumerate(clean + junk)], "doc_id long, text string, lang string, source string")
-    assert {r.doc_id for r in rules.judge(rows).where("NOT kept").collect()} == set(range(60, 65))
+    assert {r.doc_id for r in rules.judge(rows).where("NOT kept").collect()} == set(range(60, 60 + bad))
 
 
 def test_pseudonyms_keep_format_and_links(spark):
