@@ -10,6 +10,7 @@ then dealt to step groups of about equal token counts.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -21,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.shared import KnownWords, distinct_words, slices, stored
+from tessera.llm.shared import KnownWords, gathered, slices, stored
 
 #: Context sizes, shortest first.
 TIERS = (256, 512, 1024, 2048)
@@ -31,51 +32,65 @@ END_ID = 1
 GROUP_PIECES = 60_000
 #: Tokens of one training step, for the step groups.
 STEP_TOKENS = 2048 * 256
-#: Letters before this one are lowered alike by Python and the tokenizer.
-LATIN = "\u0130"
+#: Words of letters that Python, Arrow and the tokenizer lower alike, with at most one of the marks after them.
+LETTERS, MARKS = "A-Za-z\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u012f", ".,!?;:|"
+#: New words that are encoded as one text.
+TOGETHER = 1_000
 
 
 class WordTokenizer:
-    """A tokenizer that lowers case and drops white space, with the ids of known words at hand."""
+    """A tokenizer that lowers case, drops white space and cuts letters from marks, with the ids of known words at hand."""
 
     def __init__(self, definition: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.encode_special_tokens = True
-        self.plain = KnownWords(self.encode_plain)
-        self.known = KnownWords(self.encode_words)
-
-    def encode_plain(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        got = [x.ids for x in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        at = np.cumsum([0, *map(len, got)])
-        return np.fromiter(chain.from_iterable(got), np.int32, int(at[-1])), at
-
-    def encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        """Letters and one mark after them are encoded apart, as the tokenizer cuts there; so a word is
-        encoded once, however it is written and whatever follows it."""
-        parts: list[str] = []
+        self.letters = re.compile(f"[{LETTERS}]+").fullmatch
+        self.known = KnownWords(self.encode_new, 400_000)
+
+    def encode_new(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of new words and their offsets. Words of letters stay apart in a text, so many are encoded at once."""
+        plain = np.fromiter(map(bool, map(self.letters, words)), bool, len(words))
+        together, alone = [w for w, p in zip(words, plain, strict=True) if p], [w for w, p in zip(words, plain, strict=True) if not p]
+        ids, length = [], np.zeros(len(words), np.int64)
         counts = []
-        for word in words:
-            letters, mark = (word[:-1], word[-1]) if word[-1] in ".,!?;:|" else (word, "")
-            if letters.isalpha() and max(letters) < LATIN:
-                parts.append(letters.lower())
-                if mark:
-                    parts.append(mark)
-                counts.append(1 + bool(mark))
-            else:
-                parts.append(word)
-                counts.append(1)
-        distinct = list(dict.fromkeys(parts))
-        place = dict(zip(distinct, self.plain.numbers(distinct).tolist(), strict=True))
-        return self.plain.ids_of(np.fromiter(map(place.__getitem__, parts), np.int64, len(parts)), np.cumsum([0, *counts]))
+        for text in self.tokenizer.encode_batch([" ".join(together[i : i + TOGETHER]) for i in range(0, len(together), TOGETHER)], add_special_tokens=False):
+            ids.append(np.array(text.ids, np.int32))
+            counts.append(np.bincount(text.word_ids))
+        length[plain] = np.concatenate(counts) if counts else 0
+        single = [x.ids for x in self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)]
+        length[~plain] = [len(x) for x in single]
+        ids.append(np.fromiter(chain.from_iterable(single), np.int32))
+        order = np.concatenate((np.flatnonzero(plain), np.flatnonzero(~plain)))  # the order that the words were encoded in
+        start = np.zeros(len(words), np.int64)
+        start[order] = np.cumsum(length[order]) - length[order]
+        return gathered(np.concatenate(ids), start, length), np.concatenate(([0], np.cumsum(length)))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Ids of all texts after each other, and the offset of each text; null counts as empty."""
-        words, index, at = distinct_words(pc.ascii_split_whitespace(texts.fill_null("")))
-        if "" in words:  # around white space at the ends of a text
-            words = [w or " " for w in words]
-        return self.known.ids_of(self.known.numbers(words)[index], at)
+        """Ids of all texts after each other, and the offset of each text; null counts as empty.
+
+        A mark after a word of letters is encoded apart and letters are lowered first, so a word is encoded once, however
+        it is written and whatever follows it.
+        """
+        lists = pc.ascii_split_whitespace(texts.fill_null(""))
+        at = lists.offsets.to_numpy().astype(np.int64)
+        coded = lists.flatten().dictionary_encode()
+        words, index = coded.dictionary, coded.indices.to_numpy()
+        plain = pc.match_substring_regex(words, f"^[{LETTERS}]+[{MARKS}]?$")
+        marked = pc.and_(plain, pc.match_substring_regex(words, f"[{MARKS}]$"))
+        stems = pc.if_else(plain, pc.utf8_lower(pc.utf8_rtrim(words, MARKS)), words)
+        marks = pc.utf8_slice_codeunits(words.filter(marked), -1)
+        parts = pa.concat_arrays([stems, marks]).dictionary_encode()
+        numbers = self.known.numbers([w or " " for w in parts.dictionary.to_numpy(zero_copy_only=False).tolist()])[parts.indices.to_numpy()]  # "" stands around white space at a text's ends
+        marked = marked.to_numpy(zero_copy_only=False)
+        mark = np.zeros(len(words), np.int64)
+        mark[marked] = numbers[len(words) :]
+        ends = np.cumsum(1 + marked[index])
+        sequence = np.zeros(int(ends[-1]) if len(ends) else 0, np.int64)
+        sequence[ends - 1 - marked[index]] = numbers[index]
+        sequence[ends[marked[index]] - 1] = mark[index[marked[index]]]
+        return self.known.ids_of(sequence, np.concatenate(([0], ends))[at - at[0]])
 
 
 def tokenized_pieces(docs: DataFrame, tokenizer: str, window: int = TIERS[-1], end_id: int = END_ID, keep_ids: bool = True) -> DataFrame:

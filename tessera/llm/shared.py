@@ -159,27 +159,38 @@ def gathered(source: np.ndarray, start: np.ndarray, length: np.ndarray) -> np.nd
 
 
 class KnownWords:
-    """Token ids of words that a worker has met, so that each is encoded once.
+    """Token ids of words that a worker has met, so that common ones are encoded once.
 
     ``encode`` takes a list of words and returns their ids after each other and the offset of each
-    word. After ``limit`` words it starts anew, which bounds the memory and changes no result.
+    word. Beyond ``limit`` words the half that was asked for most often stays, which bounds the memory and
+    changes no result.
     """
 
     def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], limit: int = 250_000):
         self.encode, self.limit = encode, limit
         self.number: dict[str, int] = {}
-        self.ids, self.at = np.zeros(0, np.int32), np.zeros(1, np.int64)
+        self.ids, self.at, self.asked = np.zeros(0, np.int32), np.zeros(1, np.int64), np.zeros(0, np.int64)
+
+    def forget(self) -> None:
+        kept = np.sort(np.argsort(-self.asked, kind="stable")[: self.limit // 2])
+        words = list(self.number)
+        self.number = {words[k]: i for i, k in enumerate(kept.tolist())}
+        self.ids, self.at = self.ids_of(kept, np.arange(len(kept) + 1))
+        self.asked = self.asked[kept] // 2  # old habits fade
 
     def numbers(self, words: list[str]) -> np.ndarray:
         """Number of each of the distinct ``words``, good until the next call."""
         if len(self.number) > self.limit:
-            self.__init__(self.encode, self.limit)
+            self.forget()
         known = self.number
         if new := [w for w in words if w not in known]:
             known.update(zip(new, range(len(known), len(known) + len(new)), strict=True))
             ids, at = self.encode(new)
             self.ids, self.at = np.concatenate((self.ids, ids)), np.concatenate((self.at, self.at[-1] + at[1:]))
-        return np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+            self.asked = np.concatenate((self.asked, np.zeros(len(new), np.int64)))
+        found = np.fromiter(map(known.__getitem__, words), np.int64, len(words))
+        self.asked[found] += 1
+        return found
 
     def ids_of(self, numbers: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of rows of words, given by their numbers and the offset of each row: ids and offsets."""
