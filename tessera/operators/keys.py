@@ -49,10 +49,11 @@ def preset_rows(presets: DataFrame, domain: str) -> DataFrame:
     )
 
 
-def new_master_keys(registry: DataFrame, keys: DataFrame, domain: str, after: int, buckets: int, run_id: int | None = None) -> DataFrame:
+def new_master_keys(registry: DataFrame, keys: DataFrame, domain: str, after: int, buckets: int) -> DataFrame:
     """Registry rows for the keys of ``keys`` (system_code, business_key) that
-    the registry lacks, numbered above ``after``."""
-    wanted = keys.filter(F.col("business_key").isNotNull()).select("system_code", "business_key").distinct()
+    the registry lacks, numbered above ``after``, with the first ``run_id`` if ``keys`` has that column."""
+    run = F.min("run_id") if "run_id" in keys.columns else F.max(F.lit(None))
+    wanted = keys.filter(F.col("business_key").isNotNull()).groupBy("system_code", "business_key").agg(run.cast("int").alias("run_id"))
     known = registry.filter(F.col("domain_code") == domain).select("system_code", "business_key")
     unseen = wanted.join(known, ["system_code", "business_key"], "left_anti")
     numbered = assign_surrogate_keys(unseen, "master_key", ["system_code", "business_key"], after, buckets)
@@ -63,7 +64,7 @@ def new_master_keys(registry: DataFrame, keys: DataFrame, domain: str, after: in
         bk_hash(F.col("system_code"), F.col("business_key")).alias("bk_hash"),
         F.col("master_key").cast("long"),
         F.lit(False).alias("preset"),
-        F.lit(run_id).cast("int").alias("run_id"),
+        "run_id",
     )
 
 

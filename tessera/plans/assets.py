@@ -28,7 +28,7 @@ from tessera.operators.history import HistorySpec, change_set, rewind_versions,
 from tessera.operators.keys import resolve_master_keys
 from tessera.plans import registry as R
 from tessera.plans.loading import HistoryTarget, context, load_runs, published, read_state
-from tessera.sources.extracts import read_extract_run, read_table, require_schema, schedule
+from tessera.sources.extracts import read_extract_run, read_extract_runs, read_table, require_schema, schedule
 from tessera.sources.warehouse import Warehouse
 
 ASSET_EXTRACT = T.StructType(
@@ -113,9 +113,9 @@ def mk_target(spark: SparkSession, source_dir: str, wh: Warehouse, spec: History
     presets = read_table(spark, source_dir, "master_key_presets")
     base = _stage(extract, "decimal(20,4)")
 
-    def before(run):
-        keys = read_extract_run(extract, run.run_id).select("system_code", F.col("asset_number").alias("business_key"))
-        R.allocate(wh, presets, keys, "Asset", run.run_id)
+    def before(runs):
+        keys = read_extract_runs(extract, runs).select("system_code", F.col("asset_number").alias("business_key"), "run_id")
+        R.allocate(wh, presets, keys, "Asset")
 
     def stage(run):
         rows = resolve_master_keys(base(run), R.registry(wh), "Asset", "system_code", "asset_number", "asset_mk")

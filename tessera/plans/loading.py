@@ -1,6 +1,6 @@
-"""Applying scheduled runs to a version table, one committed load at a time.
+"""Applying scheduled runs to a version table, each with its own commit.
 
-For every run the loader stages the run's extract rows, profiles them (one
+A single waiting run is applied as follows; several are merged by one job (see :mod:`tessera.plans.backlog`). For the run the loader stages the run's extract rows, profiles them (one
 job), refuses a batch with NULL or conflicting duplicate keys, merges the
 distinct rows into the published state, writes the next state to a fresh
 folder, checks what it wrote and commits by appending an audit row. A failed
@@ -27,6 +27,7 @@ from tessera.operators.history import (
     repair_unknown_member,
     split_pair,
 )
+from tessera.plans.backlog import apply_backlog
 from tessera.sources.extracts import LoadRun
 from tessera.sources.warehouse import LoadFailed, Warehouse
 
@@ -43,10 +44,10 @@ class HistoryTarget:
     stage: Callable[[LoadRun], DataFrame]
     layout: str = "single"
     history_severity: dict | None = None
-    before_load: Callable[[LoadRun], None] | None = None
+    before_load: Callable[[list[LoadRun]], None] | None = None
     row_limit: int | None = None  # an Initial or Full batch with more rows is refused
     repairs: bool = False  # restore a lost or wrongly claimed Unknown row before each load
-    rows_read: Callable[[LoadRun], int] | None = None  # for stages that drop extract rows
+    rows_read: Callable[[list[LoadRun]], dict[int, int]] | None = None  # for stages that drop extract rows
 
     @property
     def name(self) -> str:
@@ -198,7 +199,7 @@ def apply_run(wh: Warehouse, target: HistoryTarget, run: LoadRun, stop_before_co
     ctx = context(run, spec)
     keys = list(spec.match_keys)
     if target.before_load is not None:
-        target.before_load(run)
+        target.before_load([run])
     staged = target.stage(run)
     state = read_state(wh, target, ctx, staged.schema)
     has_unknown = spec.unknown and not spec.sk_from_source
@@ -216,13 +217,10 @@ def apply_run(wh: Warehouse, target: HistoryTarget, run: LoadRun, stop_before_co
     path = write_state(wh, target, new_state, run.run_id)
     values = {k: int(v or 0) for k, v in {**profile_obs.get, **state_obs.get}.items()}
     profile = {k: values[k] for k in ("rows_read", "rows", "null_keys", "distinct_keys")}
-    base["rows_read"] = target.rows_read(run) if target.rows_read else profile["rows_read"]
-    limits = (None, None) if target.row_limit is None else (target.row_limit, None) if ctx.full_like else (None, 0)
+    base["rows_read"] = target.rows_read([run])[run.run_id] if target.rows_read else profile["rows_read"]
     if Q.batch_rejected(profile):
-        before = Q.collect_counts(state_metrics(state, target, ctx, with_history=False, batch_keys=staged.select(*keys).distinct()))
-        checks = Q.batch_checks(profile, before["live_of_batch"], before["unknown_member"] if has_unknown else None, *limits)
-        return accepted(wh.log(**base, status="Failed", rows_written=0, sk_high=high, checks=checks, message="batch refused: NULL or duplicate keys"))
-    checks = Q.batch_checks(profile, values["live_of_batch"], values["unknown_member"] if has_unknown else None, *limits)
+        return accepted(log_refused(wh, target, run, {run.run_id: profile | {"rows_read": base["rows_read"]}}))
+    checks = Q.batch_checks(profile, values["live_of_batch"], values["unknown_member"] if has_unknown else None, *limits(target, ctx))
     checks += Q.history_checks_from(values, severity=target.history_severity)
     if stop_before_commit:
         raise Interrupted(f"stopped before committing run {run.run_id}")
@@ -248,6 +246,36 @@ def apply_run(wh: Warehouse, target: HistoryTarget, run: LoadRun, stop_before_co
     return accepted(row)
 
 
+def limits(target: HistoryTarget, ctx: RunContext) -> tuple[int | None, int | None]:
+    """The most and the least rows that a run may have."""
+    return (None, None) if target.row_limit is None else (target.row_limit, None) if ctx.full_like else (None, 0)
+
+
+def log_refused(wh: Warehouse, target: HistoryTarget, run: LoadRun, profiles: dict[int, dict]):
+    """The audit row of a run that changes nothing; its checks compare the batch with the state that stays."""
+    spec, ctx, profile = target.spec, context(run, target.spec), profiles[run.run_id]
+    staged = target.stage(run)
+    state = read_state(wh, target, ctx, staged.schema)
+    found = Q.collect_counts(state_metrics(state, target, ctx, with_history=False, batch_keys=staged.select(*spec.match_keys).distinct()))
+    checks = Q.batch_checks(profile, found["live_of_batch"], found["unknown_member"] if spec.unknown and not spec.sk_from_source else None, *limits(target, ctx))
+    broken = "NULL or duplicate keys" if Q.batch_rejected(profile) else "too many rows"
+    return wh.log(
+        target=target.name,
+        run_id=run.run_id,
+        object_name=run.object_name,
+        load_mode=run.load_mode,
+        effective_at=ctx.effective,
+        session_no=run.session_no,
+        package_name=run.package_name,
+        status="Failed",
+        rows_read=profile["rows_read"],
+        rows_written=0,
+        sk_high=max([r.sk_high or 0 for r in wh.audit_rows(target.name)] + [0]),
+        checks=checks,
+        message=f"batch refused: {broken}",
+    )
+
+
 def rewind_note(wh: Warehouse, name: str, run_id: int, effective: _dt.datetime) -> str | None:
     """Audit note of a load that rewound the history: the committed runs whose
     versions it discarded, which must be rerun to restore their changes."""
@@ -262,17 +290,19 @@ def rewind_note(wh: Warehouse, name: str, run_id: int, effective: _dt.datetime)
 def load_runs(wh: Warehouse, target: HistoryTarget, runs: Iterable[LoadRun], until_run: int | None = None, stop_before: int | None = None) -> None:
     """Apply runs in order, resuming after the last one in the audit. A refused run does not stop those after it.
 
-    A run older than the last processed one is never re-applied: applying it
-    again would rewind the history to its time.
+    Several waiting runs are merged by one job. A run older than the last processed one is never re-applied: applying
+    it again would rewind the history to its time.
     """
     processed = wh.processed_runs(target.name)
     last = max(processed) if processed else None
-    for run in runs:
-        if until_run is not None and run.run_id > until_run:
-            break
-        if last is not None and run.run_id <= last:
-            continue
-        attempt(apply_run, wh, target, run, stop_before_commit=(run.run_id == stop_before))
+    waiting = [r for r in runs if (until_run is None or r.run_id <= until_run) and (last is None or r.run_id > last)]
+    stop = next((i for i, r in enumerate(waiting) if r.run_id == stop_before), len(waiting))
+    if stop > 1:
+        apply_backlog(wh, target, waiting[:stop])
+    elif stop == 1:
+        attempt(apply_run, wh, target, waiting[0])
+    if stop < len(waiting):
+        apply_run(wh, target, waiting[stop], stop_before_commit=True)
 
 
 def ensure_loaded(spark, source_dir: str, target: HistoryTarget, object_name: str, **kw) -> Warehouse:

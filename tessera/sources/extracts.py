@@ -53,6 +53,11 @@ def read_extract_run(extract: DataFrame, run_id: int) -> DataFrame:
     return extract.filter(F.col("run_id") == F.lit(run_id))
 
 
+def read_extract_runs(extract: DataFrame, runs: list[LoadRun]) -> DataFrame:
+    """The rows that several runs delivered."""
+    return extract.filter(F.col("run_id").isin([run.run_id for run in runs]))
+
+
 MODES = {"initial": "Initial", "full": "Full", "delta": "Delta"}
 
 

@@ -26,6 +26,8 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tessera.operators.history import rewind_versions, split_pair
+
 CHECK_TYPE = T.StructType(
     [
         T.StructField("check_name", T.StringType()),
@@ -55,6 +57,7 @@ AUDIT_SCHEMA = T.StructType(
         T.StructField("sk_high", T.LongType()),
         T.StructField("state_rows", T.LongType()),
         T.StructField("tables", T.MapType(T.StringType(), T.StringType())),
+        T.StructField("rewound_to", T.TimestampNTZType()),
         T.StructField("checks", T.ArrayType(CHECK_TYPE)),
         T.StructField("message", T.StringType()),
         T.StructField("logged_at", T.TimestampNTZType()),
@@ -223,13 +226,18 @@ class Warehouse:
         return dict(row.tables) if row is not None else None
 
     def read(self, target: str, table: str | None = None, before_run: int | None = None) -> DataFrame:
-        tables = self.published(target, before_run)
-        if tables is None:
+        row = self.last_commit(target, before_run)
+        if row is None:
             raise LookupError(f"{target} has not been published")
-        return self.spark.read.parquet(tables[table or target])
+        return self.read_commit(row, table or target)
 
     def read_commit(self, row: Row, table: str) -> DataFrame:
-        return self.spark.read.parquet(row.tables[table])
+        """A table as a commit left it. One that shares its folder with later runs is rewound to the next one's time."""
+        df = self.spark.read.parquet(row.tables[table])
+        if row.rewound_to is None:
+            return df
+        rewound = rewind_versions(df, row.rewound_to)
+        return split_pair(rewound) if "dw_table" in df.columns else rewound
 
 
 def _json_default(value):
