@@ -93,6 +93,27 @@ def _sources(state: DataFrame, batches: DataFrame, paths: list[Branch], spec: Hi
     return reduce(lambda a, b: a.unionByName(b), older).unionByName(rows, allowMissingColumns=True)
 
 
+def in_run_order(rows: DataFrame, key: str, print_: str) -> DataFrame:
+    """Tell what each row of a key does to the row before it.
+
+    ``key`` is the PARTITION BY clause of the key's windows, which the rows are already shuffled for, and ``print_`` what is
+    compared. Rows have a ``_place`` (0: live before all runs, -1: over by then), and the place of the next run that deletes
+    the key if it lacks it (``_gone_place``). Adds ``_change``, ``_dies`` (such a run deletes the key next), ``_version`` (the
+    row isn't just a repetition), ``_nth`` (new versions of the key so far) and ``_next`` (place, run and time of the next row).
+    """
+    row = f"OVER ({key} ORDER BY _place)"
+    rows = rows.selectExpr("*", f"{print_} AS _print", f"lag(struct(_place, _gone_place, {print_} AS print)) {row} AS _before", f"lead(struct(_place, _run, _effective)) {row} AS _next")
+    rows = rows.selectExpr(
+        "*",
+        """CASE WHEN _place <= 0 THEN 'Carry'
+            WHEN _before IS NULL OR _before._place < 0 OR _before._gone_place < _place THEN 'New'
+            WHEN NOT (_before.print <=> _print) THEN 'Update' ELSE 'Skip' END AS _change""",
+        "_place >= 0 AND _gone_place IS NOT NULL AND (_next IS NULL OR _gone_place < _next._place) AS _dies",
+    )
+    new = f"sum(CASE WHEN _change IN ('New', 'Update') THEN 1 ELSE 0 END) OVER ({key} ORDER BY _place ROWS UNBOUNDED PRECEDING)"
+    return rows.selectExpr("*", "_change <> 'Skip' AS _version", f"{new} AS _nth")
+
+
 def merge_runs(state: DataFrame, batches: DataFrame, paths: list[Branch], spec: HistorySpec, sk_after: int, buckets: int) -> DataFrame:
     """Apply the runs of ``paths`` to ``state`` (without its Unknown row), all at once.
 
@@ -104,27 +125,11 @@ def merge_runs(state: DataFrame, batches: DataFrame, paths: list[Branch], spec:
     """
     keys = ", ".join(q(k) for k in spec.match_keys)
     key = f"PARTITION BY _bucket, _branch, {keys}"
-    row = f"OVER ({key} ORDER BY _place)"
     print_ = f"struct({', '.join(q(c) for c in spec.compared_columns)})" if spec.compare == "value" else "dw_hash"
     rows = _sources(state, batches, paths, spec).withColumn("_bucket", key_bucket(list(spec.match_keys), buckets)).repartition("_bucket")
-    rows = rows.selectExpr(
-        "*",
-        f"{print_} AS _print",
-        f"lag(struct(_place, _gone_place, {print_} AS print)) {row} AS _before",
-        f"lead(struct(_place, _effective)) {row} AS _next",
-    )
-    rows = rows.selectExpr(
+    rows = in_run_order(rows, key, print_).selectExpr(
         "*",
         f"coalesce(max(CASE WHEN _place <= 0 THEN dw_version END) OVER ({key}), 0) AS _last_version",
-        """CASE WHEN _place <= 0 THEN 'Carry'
-            WHEN _before IS NULL OR _before._place < 0 OR _before._gone_place < _place THEN 'New'
-            WHEN NOT (_before.print <=> _print) THEN 'Update' ELSE 'Skip' END AS _change""",
-        "_place >= 0 AND _gone_place IS NOT NULL AND (_next IS NULL OR _gone_place < _next._place) AS _dies",
-    )
-    rows = rows.selectExpr(
-        "*",
-        "_change <> 'Skip' AS _version",
-        f"sum(CASE WHEN _change IN ('New', 'Update') THEN 1 ELSE 0 END) OVER ({key} ORDER BY _place ROWS UNBOUNDED PRECEDING) AS _nth",
         f"CASE WHEN _place < 0 THEN dw_end_date WHEN _dies THEN _gone_at - INTERVAL 1 SECOND WHEN _next IS NOT NULL THEN _next._effective - INTERVAL 1 SECOND ELSE {END_SQL} END AS _until",
     )
     # the rows of one version follow each other, so the latest of their ends is its own

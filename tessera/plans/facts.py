@@ -9,19 +9,21 @@ committed like the history loads.
 from __future__ import annotations
 
 import datetime as _dt
+import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tessera.functions.columns import to_second, ts_lit
 from tessera.functions.hashing import row_hash
 from tessera.operators import checks as Q
-from tessera.operators.fact import fact_change_set, merge_fact
+from tessera.operators.fact import fact_after, fact_change_set, merge_fact, merge_fact_runs
 from tessera.operators.history import RunContext
+from tessera.plans.backlog import RUNS_PER_JOB, profiles
 from tessera.plans.loading import Interrupted, _buckets, accepted, attempt
-from tessera.sources.extracts import LoadRun, read_extract_run, read_table, require_schema, schedule
+from tessera.sources.extracts import LoadRun, read_extract_run, read_extract_runs, read_table, require_schema, schedule
 from tessera.sources.warehouse import LoadFailed, Warehouse
 
 METER_EXTRACT = T.StructType(
@@ -70,8 +72,12 @@ def stage_fact_rows(extract: DataFrame, run: LoadRun) -> DataFrame:
 
 
 def fact_state(wh: Warehouse, before_run: int | None = None, target: str = FACT) -> DataFrame:
+    """The fact as the last run (before ``before_run``) left it."""
     prev = wh.last_commit(target, before_run)
-    return wh.read_commit(prev, target) if prev is not None else _empty_fact(wh.spark)
+    if prev is None:
+        return _empty_fact(wh.spark)
+    rows = wh.read_commit(prev, target)
+    return fact_after(rows, prev.run_id) if "dw_part" in rows.columns else rows.drop("dw_from_run", "dw_to_run")
 
 
 def apply_fact_run(
@@ -89,10 +95,6 @@ def apply_fact_run(
     fact before and after the run, which are published in the same commit. A
     refused run is recorded and raises ``LoadFailed``.
     """
-    import uuid
-
-    from pyspark.sql import Observation
-
     ctx = RunContext(run.run_id, run.load_mode, run.effective_at, run.session_no, run.package_name, run.started_at)
     staged = stage_fact_rows(extract, run)
     state = fact_state(wh, target=target)
@@ -167,18 +169,82 @@ def apply_fact_run(
     return accepted(row)
 
 
-def load_fact(spark: SparkSession, source_dir: str, runs=None, until_run: int | None = None) -> Warehouse:
-    """Apply every meter run not yet in the audit, in run order."""
+def apply_fact_backlog(wh: Warehouse, extract: DataFrame, runs: list[LoadRun], target: str = FACT) -> None:
+    """Apply several runs to the fact by one job, each with its own audit row; refused runs change nothing.
+
+    The job writes the fact after the last run and, beside it, the rows replaced on the way. The state after an earlier run
+    is read from both.
+    """
+    rows = read_extract_runs(extract, runs).select(F.col("run_id").alias("_run"), *FACT_ATTRIBUTES)
+    batches = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_n"))
+    profile = profiles(batches, runs, KEY)
+    good = [r for r in runs if not Q.batch_rejected(profile[r.run_id])]
+    contexts = [RunContext(r.run_id, r.load_mode, r.effective_at, r.session_no, r.package_name, r.started_at) for r in good]
+    high = max([r.sk_high or 0 for r in wh.audit_rows(target)] + [0])
+    state = fact_state(wh, target=target)
+    changes, written = Observation(f"changes-{uuid.uuid4().hex}"), Observation(f"state-{uuid.uuid4().hex}")
+    counts = [F.expr("count_if(_place <= 0)").alias("old")]
+    for r in good:
+        counts += [F.expr(f"count_if(_run = {r.run_id} AND _change = '{c}')").alias(f"{c}_{r.run_id}") for c in ("New", "Update", "Skip")]
+        counts.append(F.expr(f"count_if(_dies AND _gone_run = {r.run_id})").alias(f"Delete_{r.run_id}"))
+    values = {}
+    if good:
+        kept = batches.filter(F.col("_run").isin([r.run_id for r in good])).drop("_n")
+        merged = merge_fact_runs(state, kept.withColumn("dw_hash", row_hash(kept, FACT_ATTRIBUTES)), contexts, KEY, FACT_ATTRIBUTES, "fact_sk", high, _buckets(wh), lambda df: df.observe(changes, *counts))
+        final = F.col("dw_part") == "fact"
+        live_keys = F.count_if(final & ~F.col("dw_is_deleted"))
+        folder = wh.new_folder(target, f"{good[0].run_id}-{good[-1].run_id}")
+        merged.observe(written, F.max("fact_sk").alias("sk_high"), F.count_if(final).alias("rows"), live_keys.alias("live")).write.partitionBy("dw_part").parquet(folder)
+        values = {k: int(v or 0) for k, v in {**changes.get, **written.get}.items()}
+    # live rows after all runs: those before, and what each run adds or deletes; the written fact must agree
+    live = state.filter(~F.col("dw_is_deleted")).count() if good else 0
+    expected = live + sum(values[f"New_{r.run_id}"] - values[f"Delete_{r.run_id}"] for r in good)
+    total = values.get("old", 0)
+    for run in runs:
+        prof = profile[run.run_id]
+        base = dict(
+            target=target, run_id=run.run_id, object_name=run.object_name, load_mode=run.load_mode, effective_at=run.effective_at, session_no=run.session_no, package_name=run.package_name, rows_read=prof["rows_read"]
+        )
+        if run not in good:
+            keys = stage_fact_rows(extract, run).select(*KEY).distinct()
+            before = fact_state(wh, target=target).filter(~F.col("dw_is_deleted")).join(keys, KEY, "left_semi").count()
+            wh.log(**base, status="Failed", rows_written=0, sk_high=high, checks=Q.batch_checks(prof, before, None), message="batch refused: NULL or duplicate keys")
+            continue
+        count = lambda what, run=run: values[f"{what}_{run.run_id}"]
+        written_rows = count("New") + count("Update") + count("Skip")
+        checks = [*Q.batch_checks(prof, written_rows, None), Q.check("live_rows", expected, values["live"], Q.FATAL)]
+        failed = Q.failed_fatal(checks)
+        total += count("New")
+        last = run is good[-1]
+        wh.log(
+            **base,
+            status="Failed" if failed else "Succeeded",
+            rows_written=0 if failed else written_rows,
+            new_keys=count("New"),
+            updated=count("Update"),
+            skipped=count("Skip"),
+            deleted=count("Delete"),
+            sk_high=max(high, values["sk_high"]),
+            state_rows=total,
+            tables={target: f"{folder}/dw_part=fact" if last and values["rows"] else folder},
+            checks=checks,
+            message="; ".join(c["check_name"] for c in failed) or None,
+        )
+
+
+def load_fact(spark: SparkSession, source_dir: str, runs=None, until_run: int | None = None, target: str = FACT) -> Warehouse:
+    """Apply every meter run not yet in the audit, in run order; several waiting runs are merged by one job."""
     wh = Warehouse.for_source(spark, source_dir)
     extract = meter_extract(spark, source_dir)
-    processed = wh.processed_runs(FACT)
-    last = max(processed) if processed else None
-    for run in runs if runs is not None else schedule(spark, source_dir, "MeterReading"):
-        if until_run is not None and run.run_id > until_run:
-            break
-        if last is not None and run.run_id <= last:
-            continue
-        attempt(apply_fact_run, wh, extract, run)
+    last = max(wh.processed_runs(target), default=None)
+    runs = runs if runs is not None else schedule(spark, source_dir, "MeterReading")
+    waiting = [r for r in runs if (until_run is None or r.run_id <= until_run) and (last is None or r.run_id > last)]
+    for i in range(0, len(waiting), RUNS_PER_JOB):
+        part = waiting[i : i + RUNS_PER_JOB]
+        if len(part) == 1:
+            attempt(apply_fact_run, wh, extract, part[0], target=target)
+        else:
+            apply_fact_backlog(wh, extract, part, target)
     return wh
 
 

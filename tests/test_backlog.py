@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from tessera.operators.backlog import branches, one_pass
 from tessera.operators.history import HistorySpec, RunContext
+from tessera.plans import facts
 from tessera.plans.loading import HistoryTarget, apply_run, attempt, load_runs, published
-from tessera.sources.extracts import LoadRun
+from tessera.sources.extracts import LoadRun, schedule
 from tessera.sources.warehouse import Warehouse
 
 SPEC = HistorySpec("things", "sk", ("k",), ("v",))
@@ -81,3 +82,24 @@ def test_several_runs_take_one_folder(spark, tmp_path):
     audit = wh.audit_rows(SPEC.target)
     assert [r.run_id for r in audit] == [1, 2, 3, 4, 5] and len({r.tables[SPEC.target] for r in audit}) == 1
     assert [wh.read_commit(r, SPEC.target).count() for r in audit] == [2, 3, 4, 5, 6]
+
+
+def test_fact_runs_in_one_job_equal_single_runs(spark, sf0001):
+    wh, extract = Warehouse.for_source(spark, sf0001), facts.meter_extract(spark, sf0001)
+    runs = [replace(r, load_mode="Full") if i in (5, 9) else r for i, r in enumerate(schedule(spark, sf0001, "MeterReading")[:11])]
+    # run 7 is made to send one reading with two values
+    clash = extract.filter(F.col("run_id") == runs[7].run_id).limit(1).withColumn("reading_value", F.lit(-1.5))
+    extract = extract.unionByName(clash).cache()
+    facts.apply_fact_backlog(wh, extract, runs[:7], "many_facts")
+    facts.apply_fact_backlog(wh, extract, runs[7:], "many_facts")
+    for run in runs:
+        attempt(facts.apply_fact_run, wh, extract, run, target="single_facts")
+    compared = ("run_id", "status", "rows_read", "rows_written", "new_keys", "updated", "skipped", "deleted", "state_rows")
+    for a, b in zip(wh.audit_rows("many_facts"), wh.audit_rows("single_facts"), strict=True):
+        assert [a[c] for c in compared] == [b[c] for c in compared]
+        assert all(c.passed for c in a.checks) == (a.status == "Succeeded")
+    rows = lambda target, before=None: sorted((tuple(r) for r in facts.fact_state(wh, before, target).select(*facts.FACT_COLUMNS[1:]).collect()), key=repr)
+    for before in (None, runs[5].run_id, runs[6].run_id, runs[10].run_id):
+        assert rows("many_facts", before) == rows("single_facts", before) != []
+    state = facts.fact_state(wh, target="many_facts")
+    assert state.select("fact_sk").distinct().count() == state.count()
