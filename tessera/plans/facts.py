@@ -391,13 +391,12 @@ def approx_reading_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 WO_FACT = "work_order_fact"
 
 
-def rebuild_snapshot_fact(spark: SparkSession, source_dir: str, raise_on_failure: bool = False) -> DataFrame:
+def rebuild_snapshot_fact(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rebuild the work-order fact from the latest Full or Initial extract.
 
     The new fact is written beside the published one; it replaces it only if
-    no key is NULL or on two rows, else the attempt is recorded as failed and
-    the old fact stays (``raise_on_failure`` also raises). Returns the
-    published fact.
+    no key is NULL or on two rows. Else the attempt is recorded as failed, the
+    old fact stays and ``LoadFailed`` is raised. Returns the published fact.
     """
     from tessera.plans.work_orders import WORK_ORDER_EXTRACT
 
@@ -418,9 +417,6 @@ def rebuild_snapshot_fact(spark: SparkSession, source_dir: str, raise_on_failure
         ]
         failed = Q.failed_fatal(checks)
         wh.log(target=WO_FACT, run_id=run.run_id, object_name=run.object_name, load_mode=run.load_mode, effective_at=run.effective_at, session_no=run.session_no, package_name=run.package_name, status="Failed" if failed else "Succeeded", rows_read=v["rows"], rows_written=0 if failed else v["rows"], tables={WO_FACT: path}, checks=checks)
-        if failed and raise_on_failure:
+        if failed:
             raise LoadFailed("work-order fact refused: NULL or duplicate keys", checks)
-    if wh.last_commit(WO_FACT) is None:
-        empty = require_schema(read_table(spark, source_dir, "work_orders"), WORK_ORDER_EXTRACT).drop("run_id").withColumn("dw_session_no", F.lit(None).cast("string"))
-        return empty.limit(0)
     return wh.read(WO_FACT)

@@ -14,7 +14,7 @@ from tessera.operators import checks as Q
 from tessera.operators.history import claims_unknown, repair_unknown_member
 from tessera.plans import assets
 from tessera.plans.loading import apply_run, attempt
-from tessera.sources.extracts import require_schema, schedule
+from tessera.sources.extracts import read_orc_extract, schedule
 from tessera.sources.warehouse import LoadFailed, Warehouse
 
 
@@ -44,12 +44,12 @@ def restore_asset_stage(spark: SparkSession, source_dir: str, archive: str) -> D
     """Restore the asset stage table from dated ORC extracts.
 
     ``archive`` is the folder under which the schedule's ``file_path`` of every asset run lies. Names and types of
-    each extract are checked first: a missing extract or column, or one of another type, raises and leaves the previous
+    each file are checked first: a missing extract or column, or one of another type, raises and leaves the previous
     stage table in place. All extracts are then read and written by one job.
     """
     dates = {run.file_path: run.file_date for run in schedule(spark, source_dir, "Asset")}
     extracts = [
-        require_schema(spark.read.orc(f"{archive.rstrip('/')}/{path.lstrip('/')}"), ARCHIVED).select(F.lit(date).alias("file_date"), *ARCHIVED.names)
+        read_orc_extract(spark, f"{archive.rstrip('/')}/{path.lstrip('/')}", ARCHIVED).select(F.lit(date).alias("file_date"), *ARCHIVED.names)
         for path, date in dates.items()
     ]
     wh = Warehouse.for_source(spark, source_dir)

@@ -2,7 +2,7 @@
 
 from tessera.sources.extracts import (
     LoadRun,
-    read_dated_extract,
+    read_orc_extract,
     read_extract_run,
     read_table,
     require_schema,
@@ -13,7 +13,7 @@ from tessera.sources.warehouse import Warehouse, work_root
 __all__ = [
     "LoadRun",
     "Warehouse",
-    "read_dated_extract",
+    "read_orc_extract",
     "read_extract_run",
     "read_table",
     "require_schema",

@@ -42,10 +42,18 @@ def require_schema(df: DataFrame, declared: T.StructType) -> DataFrame:
     return df.select(*[f.name for f in declared.fields])
 
 
-def read_dated_extract(spark: SparkSession, root: str, table: str, date: _dt.date, schema: T.StructType, fmt: str = "orc") -> DataFrame:
-    """Read ``<root>/yyyy/MM/dd/<table>.<fmt>`` and check it against ``schema``."""
-    path = f"{root.rstrip('/')}/{date:%Y/%m/%d}/{table}.{fmt}"
-    return require_schema(spark.read.format(fmt).load(path), schema)
+def read_orc_extract(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
+    """Read the ORC files of one extract, each of which must have the declared columns and types.
+
+    The executors read the schemas in all footers, which fails on a type that differs between files. A column that one file
+    lacks would read as NULL, so files where a column has no value at all are looked at one by one.
+    """
+    rows = require_schema(spark.read.option("mergeSchema", True).orc(path), declared)
+    file = F.col("_metadata.file_path")
+    filled = spark.read.schema(declared).orc(path).groupBy(file.alias("file")).agg(*[F.max(F.col(c).isNotNull()).alias(c) for c in declared.names])
+    for row in filled.filter(" OR ".join(f"NOT `{c}`" for c in declared.names)).select("file").toLocalIterator():
+        require_schema(spark.read.orc(row.file), declared)
+    return rows
 
 
 def read_extract_run(extract: DataFrame, run_id: int) -> DataFrame:

@@ -90,7 +90,8 @@ def test_stage_restored_from_archive_or_left_in_place(spark, sf0001, tmp_path):
     got = recovery.restore_asset_stage(spark, sf0001, str(tmp_path))
     assert got.count() == want.count() and got.drop("file_date").exceptAll(want.drop("run_id")).isEmpty()
     before = Warehouse.for_source(spark, sf0001).published("asset_stage")
-    extract.limit(1).drop("run_id", "capacity").write.mode("overwrite").orc(f"{tmp_path}/{runs[0].file_path.lstrip('/')}")
+    # one more file in an extract, without a column that the others have
+    extract.limit(1).drop("run_id", "capacity").coalesce(1).write.mode("append").orc(f"{tmp_path}/{runs[0].file_path.lstrip('/')}")
     with pytest.raises(SchemaMismatch):
         recovery.restore_asset_stage(spark, sf0001, str(tmp_path))
     assert Warehouse.for_source(spark, sf0001).published("asset_stage") == before

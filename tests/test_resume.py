@@ -81,6 +81,31 @@ def test_stream_waits_for_earlier_runs_and_reads_all_files(spark, sf0001, tmp_pa
     assert fact.drop("fact_sk").exceptAll(want.drop("fact_sk")).count() == 0 and fact.count() == want.count() > 0
 
 
+def test_stream_applies_a_run_that_landed_before_it_was_scheduled(spark, sf0001, tmp_path):
+    extract = facts.meter_extract(spark, sf0001)
+    runs = {r.run_id: r for r in extracts.schedule(spark, sf0001, "MeterReading")[:2]}
+    for run_id in runs:
+        extract.where(F.col("run_id") == run_id).write.parquet(f"{tmp_path}/runs/{run_id}")
+        spark.range(1).select(F.lit(run_id).alias("run_id")).write.mode("append").json(f"{tmp_path}/complete")
+    applied = []
+    start = lambda known: loads.stream_runs(spark, str(tmp_path), facts.METER_EXTRACT, f"{tmp_path}/state", known, lambda: set(applied), lambda run, rows: applied.append(run.run_id))
+    first, second = runs
+    start({first: runs[first]})
+    assert applied == [first]
+    start(runs)
+    assert applied == [first, second]
+
+
+def test_refused_snapshot_fact_fails_the_job(spark, sf0001, tmp_path):
+    run = [r for r in extracts.schedule(spark, sf0001, "WorkOrder") if r.full_like][-1]
+    orders = extracts.read_table(spark, sf0001, "work_orders")
+    twice = orders.where(F.col("run_id") == run.run_id).limit(1).withColumn("priority", F.col("priority") + 1)
+    orders.unionByName(twice).write.parquet(f"{tmp_path}/work_orders.parquet")
+    extracts.read_table(spark, sf0001, "load_runs").write.parquet(f"{tmp_path}/load_runs.parquet")
+    with pytest.raises(LoadFailed):
+        facts.rebuild_snapshot_fact(spark, str(tmp_path))
+
+
 def test_schedule_counts_all_extract_rows(spark, sf0001):
     tables = {"Asset": "asset_snapshots", "AssetStatus": "asset_status_snapshots", "AssetLink": "asset_links", "Site": "site_codes", "WorkOrder": "work_orders", "MeterReading": "meter_readings"}
     counts = {}
