@@ -7,6 +7,8 @@ functions.
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -34,6 +36,11 @@ PATTERNS |= {
     "card": rf"(?<![0-9])(?=[0-9](?:[ -]?[0-9]){{12}})[0-9]++(?:[ -](?!{OTHER})[0-9]++)*+",
 }
 ANY = "|".join(PATTERNS.values())
+#: Lengths of the groups that card numbers are printed in, and the first digits that card issuers have.
+CARD_GROUPS = ("4-4-4-4", "4-6-5", "4-6-4", "4-4-4-4-3")
+ISSUERS = r"^(?:4|5[0-8]|6|3[04-9]|222[1-9]|22[3-9]|2[3-6]|27[01]|2720)"
+#: Setting that names the secret key of the pseudonyms.
+KEY = "spark.tessera.pseudonym.secret"
 #: Formats of dates, as written in the patterns above.
 DATE_FORMATS = {"-": "yyyy-MM-dd", ".": "dd.MM.yyyy", "/": "MM/dd/yyyy"}
 
@@ -46,7 +53,8 @@ def feistel(left: Column, right: Column, sizes: tuple[Column, Column], key: str,
     start = F.struct(left.cast("long").alias("a"), right.cast("long").alias("b"))
 
     def turn(state: Column, i: Column) -> Column:
-        moved = lambda half, other, size: F.pmod(half + F.pmod(F.xxhash64(F.lit(key), F.lit(kind), i, other), size), size)
+        keyed = lambda other: F.conv(F.substring(F.sha2(F.concat_ws("|", F.lit(kind), i, other, F.lit(key)), 256), 1, 15), 16, 10).cast("long")
+        moved = lambda half, other, size: F.pmod(half + F.pmod(keyed(other), size), size)
         return F.when(i % 2 == 0, F.struct(moved(state["a"], state["b"], sizes[0].cast("long")).alias("a"), state["b"].alias("b"))).otherwise(
             F.struct(state["a"].alias("a"), moved(state["b"], state["a"], sizes[1].cast("long")).alias("b"))
         )
@@ -95,18 +103,20 @@ def refill(shape: Column, digits: Column) -> Column:
 def new_cards(value: Column, key: str) -> Column:
     """Replace the card numbers in a row of digit groups; all other groups stay.
 
-    Every run of whole groups with 13 to 19 digits and a right check digit is a candidate. Where some overlap, an
-    undivided number goes first, then one with a single kind of separator, then the length nearest to 16 digits.
+    A candidate has 13 to 19 digits, a right check digit and an issuer's first digits. It is undivided, or grouped as cards are
+    with one kind of separator, so that years, scores and rows of tables stay. Where some overlap, an undivided number goes
+    first, then the length nearest to 16 digits.
     """
 
     def candidates(groups: Column, signs: Column) -> Column:
         def run(i: Column, j: Column) -> Column:
-            digits = F.array_join(F.slice(groups, i + 1, j - i + 1), "")
-            mixed = F.size(F.array_distinct(F.slice(signs, i + 1, j - i))) > 1
-            return F.struct((j > i).alias("divided"), mixed.alias("mixed"), F.abs(F.length(digits) - 16).alias("off"), i.alias("i"), j.alias("j"), digits.alias("digits"))
+            own = F.slice(groups, i + 1, j - i + 1)
+            digits, shape = F.array_join(own, ""), F.array_join(F.transform(own, lambda g: F.length(g).cast("string")), "-")
+            printed = (i == j) | (shape.isin(*CARD_GROUPS) & (F.size(F.array_distinct(F.slice(signs, i + 1, j - i))) == 1))
+            return F.struct((j > i).alias("divided"), F.abs(F.length(digits) - 16).alias("off"), i.alias("i"), j.alias("j"), digits.alias("digits"), printed.alias("printed"))
 
         last = F.size(groups) - 1
-        runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.filter(F.transform(F.sequence(i, F.least(i + 18, last)), lambda j: run(i, j)), lambda c: valid_card(c["digits"])))
+        runs = F.transform(F.sequence(F.lit(0), last), lambda i: F.filter(F.transform(F.sequence(i, F.least(i + 4, last)), lambda j: run(i, j)), lambda c: c["printed"] & c["digits"].rlike(ISSUERS) & valid_card(c["digits"])))
         return F.array_sort(F.flatten(runs))
 
     def chosen(found: Column) -> Column:
@@ -178,11 +188,21 @@ def pseudonymize(df: DataFrame, key: str, text: str = "text") -> DataFrame:
     return df.withColumn(text, F.when(F.col(text).rlike("[0-9@]|[A-Fa-f]{24}") & F.col(text).rlike(ANY), changed).otherwise(F.col(text)))
 
 
-def pseudonymized(docs: DataFrame, key: str = "documents") -> DataFrame:
-    """``docs`` with personal data in ``text`` replaced and ``n_chars`` counted anew."""
-    return pseudonymize(docs, key).withColumn("n_chars", F.length("text").cast("long"))
+def secret_key(spark: SparkSession) -> str:
+    """The key that the setting ``spark.tessera.pseudonym.secret`` names.
+
+    Without it the session gets a random one, so its pseudonyms are linked among each other but can't be repeated later.
+    """
+    if not spark.conf.get(KEY, None):
+        spark.conf.set(KEY, secrets.token_hex(32))
+    return spark.conf.get(KEY)
+
+
+def pseudonymized(docs: DataFrame) -> DataFrame:
+    """``docs`` with personal data in ``text`` replaced by the session's key, and ``n_chars`` counted anew."""
+    return pseudonymize(docs, secret_key(docs.sparkSession)).withColumn("n_chars", F.length("text").cast("long"))
 
 
-def pseudonymized_documents(spark: SparkSession, source_dir: str, key: str = "documents") -> DataFrame:
+def pseudonymized_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """All rows of the ``documents`` table with their personal data replaced."""
-    return pseudonymized(spark.read.parquet(f"{source_dir}/documents.parquet"), key)
+    return pseudonymized(spark.read.parquet(f"{source_dir}/documents.parquet"))

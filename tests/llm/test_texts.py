@@ -180,6 +180,24 @@ def test_neighbouring_numbers_are_replaced_whole(spark):
     assert not wrong
 
 
+def test_ordinary_numbers_stay(spark):
+    # numbers invented for the test, among them runs of groups whose check digit is right by chance
+    texts = ["Years " + " ".join(str(y) for y in range(1900, 2030)), "Scores " + " ".join(str(i * 37 % 1000) for i in range(400)), " ".join(f"{i:03d}-{i * 7:05d}-{i * 11:05d}" for i in range(300))]
+    texts += [" ".join(f"9{i:015d}" for i in range(200)), "4539 5787-6362 1486"]
+    rows = spark.createDataFrame([(t, t) for t in texts], "text string, old string")
+    assert [r.old for r in pii.pseudonymize(rows, "key").where("text <> old").collect()] == []
+
+
+def test_the_key_comes_from_the_session(spark):
+    rows = spark.createDataFrame([("4539578763621486", 0)], "text string, n_chars long")
+    made = lambda: pii.pseudonymized(rows).first().text
+    first = made()
+    assert first == made() != "4539578763621486"
+    spark.conf.set(pii.KEY, "another")
+    assert made() != first
+    spark.conf.unset(pii.KEY)
+
+
 def test_pseudonyms_of_dates_are_a_permutation(spark):
     days = spark.range(73049).selectExpr("date_format(date_add(DATE'1900-01-01', CAST(id AS INT)), 'yyyy-MM-dd') AS d")
     moved = days.select(pii.new_date(days["d"], "yyyy-MM-dd", "key").alias("d"))
