@@ -21,10 +21,12 @@ CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def shared_folder(spark: SparkSession) -> str:
     """Folder that the driver and every executor can reach (``spark.checkpoint.dir``).
 
-    Only a session without that setting, such as a local one, gets a temporary folder.
+    Only a local session without that setting gets a temporary folder; on a cluster it is required.
     """
     folder = spark.conf.get("spark.checkpoint.dir", None)
     if not folder:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
         folder = tempfile.mkdtemp(prefix="tessera-llm-")
         spark.conf.set("spark.checkpoint.dir", folder)
     return folder.rstrip("/")
