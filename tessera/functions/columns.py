@@ -48,3 +48,10 @@ def to_second(col: Column) -> Column:
 def seconds_since_epoch(col: Column) -> Column:
     """Whole seconds since 1970-01-01 for a timestamp_ntz, with no zone shift."""
     return F.timestamp_diff("SECOND", ts_lit("1970-01-01 00:00:00"), col)
+
+
+def hours_between(start: Column, end: Column) -> Column:
+    """Hours from one timestamp_ntz to another, fractions included, with no zone shift."""
+    gap = end - start
+    days, hours, minutes, seconds = (F.extract(F.lit(part), gap).cast("double") for part in ("DAY", "HOUR", "MINUTE", "SECOND"))
+    return days * 24 + hours + minutes / 60 + seconds / 3600

@@ -54,7 +54,8 @@ class HistorySpec:
     ``keys`` are the business key columns; ``mk`` names a master-key column that
     replaces them as the match key. ``attributes`` are the other stored
     columns. ``sk_from_source`` keeps a surrogate key the source supplies
-    instead of generating one.
+    instead of generating one. A change of the ``untracked`` attributes alone
+    makes no version; they are stored as the run that made the version gave them.
     """
 
     target: str
@@ -71,6 +72,7 @@ class HistorySpec:
     always_full: bool = False
     string_unknown: str = "UNKNOWN"
     unknown_overrides: dict = field(default_factory=dict)
+    untracked: tuple[str, ...] = ()
 
     @property
     def match_keys(self) -> tuple[str, ...]:
@@ -85,7 +87,7 @@ class HistorySpec:
     @property
     def compared_columns(self) -> tuple[str, ...]:
         sk = (self.sk,) if self.sk_from_source else ()
-        return sk + self.keys + self.attributes
+        return sk + self.keys + tuple(a for a in self.attributes if a not in self.untracked)
 
 
 @dataclass(frozen=True)
@@ -281,6 +283,30 @@ def change_set(tagged: DataFrame, spec: HistorySpec) -> DataFrame:
     )
 
 
+def consecutive_keys(df: DataFrame, sk: str, order: list[str], after: int, buckets: int) -> DataFrame:
+    """Keys ``after + 1``, ``after + 2``, ... without gaps, for rows unique on ``order``.
+
+    The rows of each hash bucket are counted first; the sums of these counts are the offsets from which the buckets
+    number their rows. ``df`` is read twice, so it must give the same rows each time.
+    """
+    bucketed = df.withColumn("_bucket", key_bucket(order, buckets))
+    offsets, high = [], after
+    for row in bucketed.groupBy("_bucket").count().orderBy("_bucket").collect():  # one row per bucket
+        offsets.append((row._bucket, high))
+        high += row["count"]
+    starts = F.broadcast(df.sparkSession.createDataFrame(offsets, "_bucket long, _offset long"))
+    w = Window.partitionBy("_bucket").orderBy(*order)
+    numbered = bucketed.withColumn("_nth", F.row_number().over(w)).join(starts, "_bucket")
+    return numbered.withColumn(sk, F.col("_offset") + F.col("_nth")).drop("_bucket", "_offset", "_nth")
+
+
+def first_versions_from(versions: DataFrame, column: str) -> DataFrame:
+    """Versions whose first one starts when the source says (midnight of its date ``column``), if that is earlier."""
+    own = F.col(column).cast("timestamp_ntz")
+    start = F.when((F.col("dw_version") == 1) & (own < F.col("dw_start_date")), own).otherwise(F.col("dw_start_date"))
+    return versions.withColumn("dw_start_date", start)
+
+
 def assign_surrogate_keys(df: DataFrame, sk: str, order: list[str], after: int, buckets: int) -> DataFrame:
     """Distinct positive keys above ``after`` for rows unique on ``order``.
 

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tessera.functions.hashing import bk_hash
-from tessera.operators.history import assign_surrogate_keys
+from tessera.functions.hashing import SEPARATOR, bk_hash
+from tessera.operators.history import consecutive_keys
 
 REGISTRY_SCHEMA = T.StructType(
     [
@@ -56,7 +56,7 @@ def new_master_keys(registry: DataFrame, keys: DataFrame, domain: str, after: in
     wanted = keys.filter(F.col("business_key").isNotNull()).groupBy("system_code", "business_key").agg(run.cast("int").alias("run_id"))
     known = registry.filter(F.col("domain_code") == domain).select("system_code", "business_key")
     unseen = wanted.join(known, ["system_code", "business_key"], "left_anti")
-    numbered = assign_surrogate_keys(unseen, "master_key", ["system_code", "business_key"], after, buckets)
+    numbered = consecutive_keys(unseen, "master_key", ["system_code", "business_key"], after, buckets)
     return numbered.select(
         F.lit(domain).alias("domain_code"),
         "system_code",
@@ -90,3 +90,30 @@ def business_key_rows(rows: DataFrame, systems: DataFrame, domain: str, mk_colum
         F.col(bk_column).alias("bk_string"),
         bk_hash(F.col("system_code"), F.col(bk_column)).alias("bk_hash"),
     )
+
+
+#: Column of a typed business key that holds a value, by the value's type. Times of day are texts marked by the caller.
+BK_COLUMNS = {"bk_int": "bigint", "bk_string": "string", "bk_date": "date", "bk_time": "string"}
+
+
+def typed_keys(rows: DataFrame, domain: str, system: str, columns: list[str], times: tuple[str, ...] = ()) -> DataFrame:
+    """The distinct business keys of any table: one row per key, with its values in the array ``bk``.
+
+    Each value stands in the field for its type (``bk_int``, ``bk_string``, ``bk_date``; ``bk_time`` for the columns in
+    ``times``, texts like ``07:30:00:000``). A row with a NULL key column has no key. ``bk_hash`` covers the system code and all
+    values.
+    """
+    kinds = {}
+    for c in columns:
+        dtype = rows.schema[c].dataType
+        kinds[c] = "bk_time" if c in times else "bk_int" if isinstance(dtype, T.IntegralType) else "bk_date" if isinstance(dtype, T.DateType) else "bk_string"
+        if kinds[c] == "bk_string" and not isinstance(dtype, T.StringType):
+            raise TypeError(f"key column {c} is {dtype.simpleString()}")
+    keys = rows.select(F.col(system).alias("system_code"), *columns).dropna().distinct()
+    text = F.concat_ws(SEPARATOR, "system_code", *[F.col(c).cast("string") for c in columns])
+    values = [
+        F.struct(F.lit(c).alias("bk_column_name"), *[(F.col(c) if kinds[c] == kind else F.lit(None)).cast(dtype).alias(kind) for kind, dtype in BK_COLUMNS.items()])
+        for c in columns
+    ]
+    digest = F.upper(F.substring(F.sha2(F.encode(text, "UTF-16LE"), 256), 1, 40))
+    return keys.select(F.lit(domain).alias("domain_code"), "system_code", F.array(*values).alias("bk"), digest.alias("bk_hash"))

@@ -426,24 +426,32 @@ def asset_history_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     return published(wh, target).select(*MASTER_COLUMNS)
 
 
-def external_key_spec(target: str = "asset_dimension_external_key") -> HistorySpec:
-    """A mart dimension whose source supplies ``asset_key`` and its own Unknown
-    row; the key is compared like any other column."""
-    return HistorySpec(target, "asset_key", KEYS, ATTRIBUTES, unknown=False, sk_from_source=True)
+MART_EXTRACT = T.StructType(
+    [
+        T.StructField("run_id", T.IntegerType()),
+        T.StructField("asset_key", T.LongType()),
+        T.StructField("system_code", T.StringType()),
+        T.StructField("asset_number", T.StringType()),
+        T.StructField("asset_name", T.StringType()),
+        T.StructField("asset_class", T.StringType()),
+        T.StructField("site_code", T.StringType()),
+        T.StructField("capacity", T.DoubleType()),
+        T.StructField("commissioned_on", T.DateType()),
+        T.StructField("is_active", T.BooleanType()),
+    ]
+)
+MART_ATTRIBUTES = ("asset_name", "asset_class", "site_code", "capacity", "commissioned_on", "is_active")
+EXTERNAL_KEY = HistorySpec("asset_dimension_external_key", "asset_key", KEYS, MART_ATTRIBUTES, unknown=False, sk_from_source=True)
 
 
-def load_external_key_dimension(spark: SparkSession, source_dir: str, source: DataFrame) -> DataFrame:
-    """Load asset runs from ``source`` (extract rows plus ``asset_key``).
+def asset_dimension_external_key(spark: SparkSession, source_dir: str) -> DataFrame:
+    """A mart dimension whose source supplies the integer key of each asset and its own Unknown row.
 
-    No key is generated and no Unknown row is added: both come from the
-    source. The load schedule comes from ``source_dir``.
+    No key is generated and no Unknown row is added. The key is compared like any other column, so an asset that gets another
+    one gets a new version.
     """
-    spec = external_key_spec()
-
-    def stage(run):
-        return read_extract_run(source, run.run_id).select("asset_key", *KEYS, *ATTRIBUTES)
-
-    target = HistoryTarget(spec, stage, history_severity=HISTORY_SEVERITY)
+    extract = require_schema(read_table(spark, source_dir, "asset_mart_extracts"), MART_EXTRACT)
+    target = HistoryTarget(EXTERNAL_KEY, lambda run: read_extract_run(extract, run.run_id).select(*EXTERNAL_KEY.data_columns), history_severity=HISTORY_SEVERITY)
     wh = Warehouse.for_source(spark, source_dir)
     load_runs(wh, target, schedule(spark, source_dir, "Asset"))
-    return published(wh, target).select("asset_key", *KEYS, *ATTRIBUTES, *VALIDITY)
+    return published(wh, target).select("asset_key", *KEYS, *MART_ATTRIBUTES, *VALIDITY)
