@@ -5,7 +5,7 @@ import decimal
 import hashlib
 from collections import Counter, defaultdict
 
-from brute import END, INITIAL, half_up, rows, runs_of, scd2
+from brute import END, INITIAL, rows, runs_of, scd2
 from pyspark.sql import functions as F
 
 from tessera.operators.keys import typed_keys
