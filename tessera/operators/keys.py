@@ -9,7 +9,7 @@ all existing ones.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,10 +110,14 @@ def typed_keys(rows: DataFrame, domain: str, system: str, columns: list[str], ti
         if kinds[c] == "bk_string" and not isinstance(dtype, T.StringType):
             raise TypeError(f"key column {c} is {dtype.simpleString()}")
     keys = rows.select(F.col(system).alias("system_code"), *columns).dropna().distinct()
-    text = F.concat_ws(SEPARATOR, "system_code", *[F.col(c).cast("string") for c in columns])
     values = [
         F.struct(F.lit(c).alias("bk_column_name"), *[(F.col(c) if kinds[c] == kind else F.lit(None)).cast(dtype).alias(kind) for kind, dtype in BK_COLUMNS.items()])
         for c in columns
     ]
-    digest = F.upper(F.substring(F.sha2(F.encode(text, "UTF-16LE"), 256), 1, 40))
-    return keys.select(F.lit(domain).alias("domain_code"), "system_code", F.array(*values).alias("bk"), digest.alias("bk_hash"))
+    return keys.select(F.lit(domain).alias("domain_code"), "system_code", F.array(*values).alias("bk")).withColumn("bk_hash", typed_key_hash())
+
+
+def typed_key_hash() -> Column:
+    """The hash of a row of :func:`typed_keys`, from its system code and values."""
+    texts = F.transform("bk", lambda value: F.coalesce(*[value[kind].cast("string") for kind in BK_COLUMNS]))
+    return F.upper(F.substring(F.sha2(F.encode(F.concat_ws(SEPARATOR, "system_code", texts), "UTF-16LE"), 256), 1, 40))

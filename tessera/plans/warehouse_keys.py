@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.history import consecutive_keys
-from tessera.operators.keys import typed_keys
+from tessera.operators.keys import typed_key_hash, typed_keys
 from tessera.plans.facts import meter_extract
 from tessera.plans.key_reports import require_known_systems
 from tessera.plans.loading import _buckets
@@ -48,12 +48,14 @@ def register(wh: Warehouse, keys: DataFrame, systems: DataFrame) -> DataFrame:
     if folders:
         known = wh.spark.read.parquet(*folders.values()).select("domain_code", "system_code", "bk")
         keys = keys.join(known, ["domain_code", "system_code", "bk"], "left_anti")
-    # written once, as the keys are read several times below
+    # written once, as the keys are read several times below; their hashes follow when all shuffles are done
+    keys = keys.drop("bk_hash")
     keys = wh.spark.read.schema(keys.schema).parquet(wh.write(keys, f"{REGISTRY}_new"))
     require_known_systems(keys, systems)
     fresh = keys.join(F.broadcast(systems.select("system_code", F.col("system_key").cast("int").alias("system_key"))), "system_code")
     high = last.sk_high if last else 0
-    path = wh.write(consecutive_keys(fresh, "master_key", ["domain_code", "system_code", "bk"], high, _buckets(wh)), REGISTRY)
+    numbered = consecutive_keys(fresh, "master_key", ["domain_code", "system_code", "bk"], high, _buckets(wh))
+    path = wh.write(numbered.withColumn("bk_hash", typed_key_hash()), REGISTRY)
     added = wh.spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows"), F.max("master_key").alias("high")).first()
     if added.rows or not last:
         folders[f"part_{len(folders)}"] = path
