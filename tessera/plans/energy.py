@@ -3,14 +3,17 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections import defaultdict
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import hours_between, ts_lit
-from tessera.plans.facts import SENTINEL, fact_state, live_energy, load_fact
+from tessera.operators.fact import live_after
+from tessera.plans.facts import FACT, SENTINEL, fact_state, live_energy, load_fact
 from tessera.sources.extracts import LoadRun, read_table, schedule
+from tessera.sources.warehouse import Warehouse
 
 ASSET = ("system_code", "asset_number")
 
@@ -43,24 +46,48 @@ def closing_runs(runs: list[LoadRun]) -> list[tuple[LoadRun, _dt.datetime | None
     return found
 
 
+def energy_states(wh: Warehouse, closing: list[tuple[LoadRun, _dt.datetime | None, _dt.datetime]]) -> DataFrame:
+    """Energy readings with their value when their month closed (``reported``) and now (``final``).
+
+    Runs that were merged together share a folder, which is read once. A row that is in force both times comes with both values.
+    """
+    wanted = defaultdict(lambda: {"reported": [], "final": []})
+
+    def want(name: str, commit, span: Column) -> None:
+        if commit is not None:
+            wanted[commit.tables[FACT].removesuffix("/dw_part=fact")][name].append((commit.run_id, span))
+
+    want("final", wh.last_commit(FACT), F.lit(True))
+    for run, first, closed in closing:
+        span = F.col("reading_at") < ts_lit(closed)
+        want("reported", wh.last_commit(FACT, run.run_id + 1), span if first is None else span & (F.col("reading_at") >= ts_lit(first)))
+    usable = (F.col("meter_type") == "ENERGY") & F.col("reading_value").isNotNull() & (F.col("reading_value") != SENTINEL)
+    month = F.to_date(F.trunc("reading_at", "month")).alias("month")
+    parts = []
+    for folder, states in wanted.items():
+        rows = wh.spark.read.parquet(folder)
+        live = live_after if "dw_part" in rows.columns else lambda _: ~F.col("dw_is_deleted")
+        there = {name: reduce(lambda a, b: a | b, [live(run_id) & span for run_id, span in found], F.lit(False)) for name, found in states.items()}
+        values = [F.when(test, F.col("reading_value")).alias(name) for name, test in there.items()]
+        parts.append(rows.filter(usable).select(*ASSET, month, "reading_id", *values).filter("reported IS NOT NULL OR final IS NOT NULL"))
+    none = fact_state(wh).limit(0).select(*ASSET, month, "reading_id", F.col("reading_value").alias("reported"), F.col("reading_value").alias("final"))
+    return reduce(DataFrame.unionByName, parts or [none])
+
+
 def monthly_energy_restatement(spark: SparkSession, source_dir: str) -> DataFrame:
     """Energy per asset and month as reported when the month closed, and as the fact has it now.
 
-    Each closing run contributes only its own months of the fact as it stood then. Both states of a reading meet in one
-    group, which tells whether it was added, removed or changed since. Months that are still open have no reported energy.
+    Most readings are the same row in both states, and add to the sums as they are. The others meet in one group for each
+    reading, which tells whether it was added, removed or changed since. Months that are still open have no reported energy.
     """
     wh = load_fact(spark, source_dir)
-    usable = ~F.col("dw_is_deleted") & (F.col("meter_type") == "ENERGY") & F.col("reading_value").isNotNull() & (F.col("reading_value") != SENTINEL)
-    month = F.to_date(F.trunc("reading_at", "month")).alias("month")
-    part = lambda fact, name: fact.filter(usable).select(*ASSET, month, "reading_id", F.col("reading_value").alias(name))
-    parts, closed = [part(fact_state(wh), "final")], None
-    for run, first, closed in closing_runs(schedule(spark, source_dir, "MeterReading")):
-        fact = fact_state(wh, before_run=run.run_id + 1).filter(F.col("reading_at") < ts_lit(closed))
-        parts.append(part(fact if first is None else fact.filter(F.col("reading_at") >= ts_lit(first)), "reported"))
-    both = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
-    if closed is None:
-        both = both.withColumn("reported", F.lit(None).cast("double"))
-    readings = both.groupBy(*ASSET, "month", "reading_id").agg(F.max("reported").alias("reported"), F.max("final").alias("final"))
+    closing = closing_runs(schedule(spark, source_dir, "MeterReading"))
+    closed = closing[-1][2] if closing else None
+    is_closed = F.lit(False) if closed is None else F.col("month").cast("timestamp_ntz") < ts_lit(closed)
+    both = energy_states(wh, closing)
+    settled = F.col("final").isNotNull() & (F.col("reported").isNotNull() | ~is_closed)
+    moved = both.filter(~settled).groupBy(*ASSET, "month", "reading_id").agg(F.max("reported").alias("reported"), F.max("final").alias("final"))
+    readings = both.filter(settled).unionByName(moved)
     sums = readings.groupBy(*ASSET, "month").agg(
         F.coalesce(F.sum("reported"), F.lit(0.0)).alias("reported_kwh"),
         F.coalesce(F.sum("final"), F.lit(0.0)).alias("final_kwh"),
@@ -68,6 +95,5 @@ def monthly_energy_restatement(spark: SparkSession, source_dir: str) -> DataFram
         F.count_if(F.col("final").isNull()).alias("removed"),
         F.count_if(F.col("reported") != F.col("final")).alias("changed"),
     )
-    is_closed = F.lit(False) if closed is None else F.col("month").cast("timestamp_ntz") < ts_lit(closed)
     known = {c: F.when(is_closed, F.col(c)) for c in ("reported_kwh", "added", "removed", "changed")}
     return sums.withColumns(known).select(*ASSET, "month", "reported_kwh", "final_kwh", "added", "removed", "changed")
