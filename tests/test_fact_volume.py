@@ -2,7 +2,11 @@
 
 import datetime as dt
 
-from tessera.plans import energy, facts
+from pyspark.sql import functions as F
+
+from tessera.operators.fact import merge_fact_runs
+from tessera.operators.history import RunContext
+from tessera.plans import energy, facts, parted_fact
 from tessera.sources.extracts import LoadRun, schedule
 from tessera.sources.warehouse import Warehouse
 
@@ -23,6 +27,16 @@ def test_profiles_count_copies_and_conflicts(spark, tmp_path):
     assert counts == [(4, 2, 0, 2), (3, 3, 1, 2), (0, 0, 0, 0)]
 
 
+def test_copies_meet_in_the_merge_and_readings_stay_in_their_first_week(spark):
+    first, later = sent(1, 7, 2, 1.0), sent(2, 7, 20, 2.0)
+    rows = spark.createDataFrame([first, first, later, later, later], SENT).withColumn("part", parted_fact.week_name(F.to_date("reading_at")))
+    fact = spark.createDataFrame([], "fact_sk long, " + SENT.removeprefix("_run int, ") + ", part string, dw_is_deleted boolean, dw_session_no string")
+    runs = [RunContext(i, "Delta", dt.datetime(2024, 2, i), f"s{i}", "p", None) for i in (1, 2)]
+    columns = [*facts.FACT_ATTRIBUTES, "part"]
+    merged = merge_fact_runs(fact, rows, runs, facts.KEY, columns, facts.FACT_ATTRIBUTES, "fact_sk", 0, 16, parted_fact.in_first_part)
+    assert sorted((r.dw_part, r.reading_value, r.part) for r in merged.collect()) == [("fact", 2.0, "2024-01-01"), ("replaced", 1.0, "2024-01-01")]
+
+
 def test_unchanged_energy_comes_as_one_row(spark, sf0001):
     wh = facts.load_fact(spark, sf0001)
     found = energy.energy_states(wh, energy.closing_runs(schedule(spark, sf0001, "MeterReading")))
