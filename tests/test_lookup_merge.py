@@ -36,6 +36,28 @@ def test_hot_key_with_ten_thousand_versions(spark):
     assert merge_as_of(few, right, ["key"], "at", {"dw_version": "version"}).exceptAll(joined).isEmpty()
 
 
+def test_crowded_keys_are_cut_into_slices(spark):
+    begin, day = dt.datetime(2024, 1, 1), dt.timedelta(days=1)
+    versions = [("hot", begin + i * 7 * day, begin + (i * 7 + 5) * day, i) for i in range(20)] + [("rare", begin, begin + 30 * day, -5)]
+    rows = [(i, "hot" if i % 10 else "rare", begin + i * dt.timedelta(hours=1)) for i in range(4000)]
+    left = spark.createDataFrame(rows, "id int, key string, at timestamp_ntz")
+    right = spark.createDataFrame(versions, "key string, dw_start_date timestamp_ntz, dw_end_date timestamp_ntz, dw_version int")
+    found = merge_as_of(left, right, ["key"], "at", {"dw_version": "version"}, rows_per_task=500)
+    joined = lookup_as_of(left, right, ["key"], "at", {"dw_version": "version"})
+    assert found.count() == len(rows) and found.exceptAll(joined).isEmpty()
+    tasks = found.withColumn("task", F.spark_partition_id()).groupBy("key").agg(F.count_distinct("task")).collect()
+    assert {key: n > 1 for key, n in tasks} == {"hot": True, "rare": False}
+
+
+def test_more_rows_get_more_tasks(spark):
+    begin = F.lit(dt.datetime(2024, 1, 1)).cast("timestamp_ntz")
+    left = spark.range(1_500_000).select("id", (F.col("id") % 5000).alias("key"), begin.alias("at"))
+    right = spark.range(5000).select(F.col("id").alias("key"), begin.alias("dw_start_date"), begin.alias("dw_end_date"), F.col("id").alias("version"))
+    found = merge_as_of(left, right, ["key"], "at", {"version": "version"})
+    sizes = [n for _, n in found.filter("version = key").groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 1_500_000 and max(sizes) < 150_000
+
+
 def test_keys_have_no_gaps(spark):
     rows = spark.range(1000).select(F.concat(F.lit("k"), "id").alias("key"))
     first, again = (sorted(map(tuple, consecutive_keys(rows, "sk", ["key"], 70, 8).select("sk", "key").collect())) for _ in range(2))
