@@ -5,6 +5,9 @@ registry maps ``(domain, system, business key)`` to an MK; it is append-only,
 so an allocated MK never changes. Preset rows (keys assigned by hand, some
 shared by two systems) seed it; every unseen key gets a fresh positive MK above
 all existing ones.
+
+The registry grows and is joined in every run, so these joins shuffle it (``merge``) instead of
+gathering it on the driver for a broadcast.
 """
 
 from __future__ import annotations
@@ -55,7 +58,7 @@ def new_master_keys(registry: DataFrame, keys: DataFrame, domain: str, after: in
     run = F.min("run_id") if "run_id" in keys.columns else F.max(F.lit(None))
     wanted = keys.filter(F.col("business_key").isNotNull()).groupBy("system_code", "business_key").agg(run.cast("int").alias("run_id"))
     known = registry.filter(F.col("domain_code") == domain).select("system_code", "business_key")
-    unseen = wanted.join(known, ["system_code", "business_key"], "left_anti")
+    unseen = wanted.join(known.hint("merge"), ["system_code", "business_key"], "left_anti")
     numbered = consecutive_keys(unseen, "master_key", ["system_code", "business_key"], after, buckets)
     return numbered.select(
         F.lit(domain).alias("domain_code"),
@@ -74,7 +77,7 @@ def resolve_master_keys(df: DataFrame, registry: DataFrame, domain: str, system:
         F.col("system_code").alias("_mk_system"), F.col("business_key").alias("_mk_key"), F.col("master_key").alias(mk_name)
     )
     sys_col = F.col(system) if isinstance(system, str) else system
-    return df.join(reg, (sys_col == F.col("_mk_system")) & (F.col(key) == F.col("_mk_key")), "left").drop("_mk_system", "_mk_key")
+    return df.join(reg.hint("merge"), (sys_col == F.col("_mk_system")) & (F.col(key) == F.col("_mk_key")), "left").drop("_mk_system", "_mk_key")
 
 
 def business_key_rows(rows: DataFrame, systems: DataFrame, domain: str, mk_column: str, bk_column: str) -> DataFrame:

@@ -38,8 +38,11 @@ def read_folders(wh: Warehouse, folders: list[str], like: DataFrame) -> DataFram
 
 
 def find_changes(current: DataFrame, batch: DataFrame, key: str, full: bool) -> DataFrame:
-    """What a batch does to each key: ``change`` (New, Update, Skip or Delete) and the version it had."""
-    live = current.select(key, F.col("dw_hash").alias("_live"), F.col("dw_version").alias("_version"))
+    """What a batch does to each key: ``change`` (New, Update, Skip or Delete) and the version it had.
+
+    The current table grows, so its keys are shuffled in each run and never gathered on the driver for a broadcast.
+    """
+    live = current.select(key, F.col("dw_hash").alias("_live"), F.col("dw_version").alias("_version")).hint("merge")
     joined = batch.select(key, F.col("dw_hash").alias("_sent"), "_rows", "_n").join(live, key, "full_outer" if full else "left")
     change = F.when(F.col("_sent").isNull(), "Delete").when(F.col("_live").isNull(), "New").when(F.col("_live") != F.col("_sent"), "Update").otherwise("Skip")
     return joined.withColumn("change", change)

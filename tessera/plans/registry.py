@@ -25,7 +25,7 @@ def allocate(wh: Warehouse, presets: DataFrame, keys: DataFrame, domain: str) ->
     names the first run that sent each key.
     """
     known = registry(wh)
-    seeded = preset_rows(presets, domain).join(known.select(*REGISTRY_KEY), REGISTRY_KEY, "left_anti").select(*known.columns)
+    seeded = preset_rows(presets, domain).join(known.select(*REGISTRY_KEY).hint("merge"), REGISTRY_KEY, "left_anti").select(*known.columns)
     no, yes = F.lit(False), F.lit(True)
     used = (
         known.select("master_key", (~F.col("preset")).alias("allocated"), no.alias("coming"))

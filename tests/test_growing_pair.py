@@ -1,6 +1,7 @@
 """The pair whose history only grows, against the pair that is written whole."""
 
 from tessera.operators.history import HistorySpec
+from tessera.operators.keys import new_master_keys, resolve_master_keys
 from tessera.plans import assets, growing_pair
 from tessera.plans.loading import Interrupted
 from tessera.sources.extracts import schedule
@@ -16,6 +17,21 @@ def test_interrupted_loads_give_the_whole_pair(spark, sf0001):
     assert found.select("asset_sk").distinct().count() == found.count()
 
 
+def test_growing_tables_are_not_broadcast(spark, capsys):
+    current = spark.createDataFrame([(1, "a", 1)], "asset_mk long, dw_hash string, dw_version int")
+    batch = spark.createDataFrame([(1, "b", 1, 1), (2, "c", 1, 1)], "asset_mk long, dw_hash string, _rows long, _n long")
+    found = growing_pair.find_changes(current, batch, "asset_mk", full=False)
+    assert sorted((r.asset_mk, r.change) for r in found.collect()) == [(1, "Update"), (2, "New")]
+    registry = spark.createDataFrame([("Asset", "S", "a", 7)], "domain_code string, system_code string, business_key string, master_key long")
+    rows = spark.createDataFrame([("S", "a"), ("S", None)], "system_code string, asset_number string")
+    resolved = resolve_master_keys(rows, registry, "Asset", "system_code", "asset_number", "asset_mk")
+    unseen = new_master_keys(registry, rows.withColumnRenamed("asset_number", "business_key"), "Asset", 7, 8)
+    capsys.readouterr()
+    for df in (found, resolved, unseen):
+        df.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+
+
 def test_runs_write_only_the_history_they_close(spark, sf0001):
     wh = Warehouse.for_source(spark, sf0001)
     spec = HistorySpec("growing", "asset_sk", assets.KEYS, assets.ATTRIBUTES, mk="asset_mk")
