@@ -17,19 +17,25 @@ def test_interrupted_loads_give_the_whole_pair(spark, sf0001):
     assert found.select("asset_sk").distinct().count() == found.count()
 
 
-def test_growing_tables_are_not_broadcast(spark, capsys):
-    current = spark.createDataFrame([(1, "a", 1)], "asset_mk long, dw_hash string, dw_version int")
+def test_growing_tables_are_not_broadcast(spark, capsys, tmp_path):
+    def stored(name, rows, schema):  # so that Spark knows how small they are
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}")
+        return spark.read.parquet(f"{tmp_path}/{name}")
+
+    current = stored("current", [(1, "a", 1)], "asset_mk long, dw_hash string, dw_version int")
     batch = spark.createDataFrame([(1, "b", 1, 1), (2, "c", 1, 1)], "asset_mk long, dw_hash string, _rows long, _n long")
     found = growing_pair.find_changes(current, batch, "asset_mk", full=False)
     assert sorted((r.asset_mk, r.change) for r in found.collect()) == [(1, "Update"), (2, "New")]
-    registry = spark.createDataFrame([("Asset", "S", "a", 7)], "domain_code string, system_code string, business_key string, master_key long")
+    registry = stored("registry", [("Asset", "S", "a", 7)], "domain_code string, system_code string, business_key string, master_key long")
     rows = spark.createDataFrame([("S", "a"), ("S", None)], "system_code string, asset_number string")
     resolved = resolve_master_keys(rows, registry, "Asset", "system_code", "asset_number", "asset_mk")
     unseen = new_master_keys(registry, rows.withColumnRenamed("asset_number", "business_key"), "Asset", 7, 8)
     capsys.readouterr()
     for df in (found, resolved, unseen):
         df.explain()
-    assert "Broadcast" not in capsys.readouterr().out
+        joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line]
+        assert any("SortMergeJoin" in line for line in joins)
+        assert all("[_bucket#" in line for line in joins if "Broadcast" in line)  # the sizes of the buckets, a row for each
 
 
 def test_runs_write_only_the_history_they_close(spark, sf0001):
